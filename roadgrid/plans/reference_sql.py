@@ -1,0 +1,76 @@
+"""DuckDB SQL stating what several jobs return, over the stored tables
+registered as views under their names. Tests compare the Spark jobs with it.
+
+The SQL places points by counting ray crossings edge by edge with ``unnest``,
+an independent formulation of the even-odd rule used by the Spark join.
+"""
+
+# A plain decimal after trimming outer spaces; DuckDB's regexp_full_match anchors both ends.
+_MEASURE = ("CASE WHEN regexp_full_match(trim(k), '-?[0-9]+(\\.[0-9]+)?') "
+            "THEN CAST(trim(k) AS DECIMAL(38,12)) END")
+
+ZONE_LOOKUP_SQL = r"""
+WITH pairs AS (SELECT DISTINCT iu_ac, geo_point_2d FROM readings),
+pts AS (
+  SELECT iu_ac, geo_point_2d,
+         CAST(string_split(geo_point_2d, ', ')[1] AS DOUBLE) AS lat,
+         CAST(string_split(geo_point_2d, ', ')[2] AS DOUBLE) AS lon
+  FROM pairs
+  WHERE len(string_split(geo_point_2d, ', ')) = 2
+    AND regexp_full_match(string_split(geo_point_2d, ', ')[1], '-?[0-9]+(\.[0-9]+)?')
+    AND regexp_full_match(string_split(geo_point_2d, ', ')[2], '-?[0-9]+(\.[0-9]+)?')
+),
+rings AS (
+  SELECT zone_ord, c_qu, CAST(json_extract(geom, '$.coordinates[0]') AS DOUBLE[][]) AS ring
+  FROM zones
+  WHERE json_valid(geom) AND json_extract_string(geom, '$.type') = 'Polygon'
+),
+edges AS (
+  SELECT zone_ord, c_qu,
+         ring[i][1] AS x1, ring[i][2] AS y1,
+         ring[(i % len(ring)) + 1][1] AS x2, ring[(i % len(ring)) + 1][2] AS y2
+  FROM rings, generate_series(1, len(ring)) AS g(i)
+),
+crossings AS (
+  SELECT p.iu_ac, p.geo_point_2d, e.zone_ord, e.c_qu,
+         sum(CASE WHEN (e.y1 > p.lat) <> (e.y2 > p.lat)
+                   AND p.lon < (e.x2 - e.x1) * (p.lat - e.y1) / (e.y2 - e.y1) + e.x1
+                  THEN 1 ELSE 0 END) AS n
+  FROM pts p, edges e
+  GROUP BY ALL
+),
+firsts AS (
+  SELECT iu_ac, geo_point_2d, arg_min(c_qu, zone_ord) AS c_qu
+  FROM crossings WHERE n % 2 = 1 GROUP BY ALL
+)
+SELECT a.iu_ac, a.geo_point_2d, f.c_qu
+FROM pairs a LEFT JOIN firsts f
+  ON a.iu_ac = f.iu_ac AND a.geo_point_2d IS NOT DISTINCT FROM f.geo_point_2d
+"""
+
+_REPORT_BASE = f"""
+WITH lookup AS ({ZONE_LOOKUP_SQL}),
+measured AS (
+  SELECT r.iu_ac, r.t_1h, {_MEASURE} AS m FROM readings r
+),
+joined AS (
+  SELECT m.t_1h, z.c_qu, z.c_ar, z.geom, m.m, m.iu_ac
+  FROM measured m JOIN lookup l ON m.iu_ac = l.iu_ac
+  JOIN zones z ON z.c_qu = l.c_qu
+  WHERE m.m IS NOT NULL
+)
+"""
+
+_BAND = ("CASE WHEN k >= 0 AND k < 15 THEN 0 WHEN k >= 15 AND k < 30 THEN 1 "
+         "WHEN k >= 30 AND k < 50 THEN 2 ELSE 3 END")
+
+CONGESTION_REPORT_SQL = _REPORT_BASE + f"""
+SELECT t_1h, c_qu, c_ar, geom, k, CAST({_BAND} AS INTEGER) AS risk
+FROM (SELECT t_1h, c_qu, c_ar, geom, CAST(avg(m) AS DOUBLE) AS k FROM joined GROUP BY ALL)
+"""
+
+DISTRICT_HOURLY_MEAN_SQL = _REPORT_BASE + f"""
+SELECT t_1h, c_ar, k, CAST({_BAND} AS INTEGER) AS risk, n_zones
+FROM (SELECT t_1h, c_ar, CAST(avg(m) AS DOUBLE) AS k, count(DISTINCT c_qu) AS n_zones
+      FROM joined GROUP BY ALL)
+"""
