@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from roadgrid.functions.time import hour_instant
 from roadgrid.operators import layers, summaries
 from roadgrid.operators import report as ops
+from roadgrid.operators.daily import latest_fetch
+from roadgrid.operators.enrich import own_position_zone
 from roadgrid.plans.context import TrafficData
 from roadgrid.session import work_dir
 
@@ -140,3 +142,11 @@ def hourly_map_frames(spark: SparkSession, data_dir: str, out_dir: str | None =
                          F.json_array_length(F.get_json_object("value", "$.features"))
                          .cast("bigint").alias("n_features"),
                          F.col("value").alias("frame"))
+
+
+def congestion_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Congestion per hour and zone counting each reading once: latest fetch
+    wins and each row is placed by its own position."""
+    data = TrafficData(spark, data_dir)
+    rows = own_position_zone(latest_fetch(data.readings), data.lookup)
+    return ops.zone_hourly_once(rows, data.zones)
