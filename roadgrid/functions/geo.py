@@ -44,6 +44,15 @@ def polygon_ring(geom: str | Column) -> Column:
     return F.when(parsed["type"] == "Polygon", F.get(parsed["coordinates"], 0))
 
 
+MULTI_SCHEMA = "struct<type:string,coordinates:array<array<array<array<double>>>>>"
+
+
+def multipolygon_first_ring(geom: str | Column) -> Column:
+    """First ring of the first polygon of a GeoJSON MultiPolygon; NULL otherwise."""
+    parsed = F.from_json(_c(geom), MULTI_SCHEMA)
+    return F.when(parsed["type"] == "MultiPolygon", F.get(F.get(parsed["coordinates"], 0), 0))
+
+
 def ring_edges(ring: str | Column) -> Column:
     """Edges (x1, y1, x2, y2) of a ring, closing it if the last point differs."""
     r = _c(ring)

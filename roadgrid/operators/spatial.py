@@ -26,9 +26,9 @@ CELLS_PER_ZONE_SIDE = 2
 MAX_BROADCAST_CELLS = 500_000
 
 
-def usable_zones(zones: DataFrame, order: str = "zone_ord") -> DataFrame:
-    """Zones whose geometry is a Polygon, with first-ring edges and bounding box."""
-    ring = polygon_ring("geom")
+def zone_rings(zones: DataFrame, ring, order: str = "zone_ord") -> DataFrame:
+    """Zones with a ring (given as an expression over ``geom``), with its edges
+    and bounding box; zones without one are left out."""
     return (zones.select(F.col(order).alias("zone_ord"), "c_qu", ring.alias("_ring"))
             .where(F.col("_ring").isNotNull() & (F.size("_ring") > 0))
             .select("zone_ord", "c_qu", ring_edges("_ring").alias("edges"),
@@ -36,6 +36,11 @@ def usable_zones(zones: DataFrame, order: str = "zone_ord") -> DataFrame:
             .where(F.col("bbox.min_x").isNotNull() & F.col("bbox.min_y").isNotNull()))
 
 
+def usable_zones(zones: DataFrame, order: str = "zone_ord") -> DataFrame:
+    """Zones whose geometry is a Polygon, with first-ring edges and bounding box."""
+    return zone_rings(zones, polygon_ring("geom"), order)
+
+
 def default_cell_size(prepared: DataFrame) -> float:
     """Half the median bounding-box side of the usable zones (one scalar)."""
     side = F.greatest(F.col("bbox.max_x") - F.col("bbox.min_x"),
@@ -67,7 +72,15 @@ def assign_zone(points: DataFrame, zones: DataFrame, point_col: str = "geo_point
                 out_col: str = "c_qu", cell_size: float | None = None,
                 order: str = "zone_ord", max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
     """Left spatial join: add ``out_col``, the first containing zone's id, to ``points``."""
-    prepared = usable_zones(zones, order)
+    return first_container(points, usable_zones(zones, order), point_col, out_col, cell_size,
+                           max_broadcast_cells)
+
+
+def first_container(points: DataFrame, prepared: DataFrame, point_col: str = "geo_point_2d",
+                    out_col: str = "c_qu", cell_size: float | None = None,
+                    max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
+    """Add ``out_col``: the ``c_qu`` of the first ring of ``prepared`` (see
+    :func:`zone_rings`), by ``zone_ord``, that contains each point."""
     size = cell_size or default_cell_size(prepared)
     grid, _ = broadcast_if_small(zone_grid(prepared, size), max_broadcast_cells)
     pt = parse_point(point_col)
