@@ -75,14 +75,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "well_formed", F.size("fields") == F.size("header"))
 
 
-def map_fields(classified: DataFrame) -> DataFrame:
-    """Well-formed lines as text reading rows, values picked by header name."""
+def map_fields(classified: DataFrame, fields=READING_FIELDS) -> DataFrame:
+    """Well-formed lines as text rows, values picked by header name."""
     def pick(name):
         idx = F.array_position(F.col("header"), name)
         return F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int"))).alias(name)
 
     return (classified.where("well_formed")
-            .select("fetch_id", "run_date", "line_no", *[pick(n) for n in READING_FIELDS]))
+            .select("fetch_id", "run_date", "line_no", *[pick(n) for n in fields]))
 
 
 def missing_required(copies: DataFrame) -> DataFrame:
