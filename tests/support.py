@@ -57,10 +57,15 @@ def _is_number(v) -> bool:
 
 
 def _key(row) -> tuple:
-    """Sort key: exact values first, numbers (rounded) last."""
-    exact = tuple(repr(v) for v in row if not _is_number(v))
-    approx = tuple(round(float(v), 4) for v in row if _is_number(v))
-    return exact + approx
+    """Sort key: exact values first, numbers (rounded) last, NULLs lowest."""
+    def part(v, numeric: bool):
+        if v is None:
+            return (0, 0.0, "")
+        if _is_number(v):
+            return (1, round(float(v), 4), "") if numeric else (1, 0.0, "")
+        return (2, 0.0, "") if numeric else (2, 0.0, repr(v))
+
+    return tuple(part(v, False) for v in row) + tuple(part(v, True) for v in row)
 
 
 def _close(a, b, tol: float) -> bool:
