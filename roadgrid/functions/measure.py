@@ -4,9 +4,9 @@
 when it is a plain decimal (optional minus, digits, optional fraction);
 NULL, '', 'nan', '12,5', '1e400' and any other text are missing.
 
-Means are computed exactly: each measure is also held as ``decimal(38,12)``
-(when its integer part has at most 16 digits, so sums cannot overflow) and a
-mean is the decimal sum divided by the count. That keeps band edges exact
+Means are computed from exact sums: each measure is also held as
+``decimal(38,12)`` (when its integer part has at most 16 digits, so sums cannot
+overflow) and a mean is that exact sum divided by the count. That keeps band edges exact
 (a mean of exactly 15 is band 1) and makes results independent of how rows
 are partitioned. Measures too large for the decimal fall back to doubles.
 """
@@ -76,7 +76,9 @@ def merge_sums() -> list[Column]:
 def mean_value() -> Column:
     """The mean of an accumulator: exact when every measure had a decimal form."""
     n = F.col(N_MEASURES)
-    exact = (F.col(SUM_EXACT) / n).cast("double")
+    # The decimal sum is exact; one correctly rounded division keeps full
+    # double precision and lands exactly on band edges (15n / n == 15).
+    exact = F.col(SUM_EXACT).cast("double") / n
     return F.when(n == 0, F.lit(None).cast("double")).when(
         F.col(N_EXACT) == n, exact).otherwise(F.col(SUM_DOUBLE) / n)
 
