@@ -1,25 +1,69 @@
-"""Broadcast only behind a size check, with a shuffle join beyond it."""
+"""Dimension joins: broadcast only behind a size check, salted shuffle beyond it.
+
+The row limit for broadcasting comes from the session setting
+``roadgrid.broadcast.maxRows`` (default 2,000,000), so a cluster can tune it
+and tests can force the shuffle path.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_ROWS_CONF = "roadgrid.broadcast.maxRows"
+# Salts per key on the shuffle path: one hot key is spread over this many tasks.
+JOIN_SALTS = 32
+
 
+def max_broadcast_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(MAX_ROWS_CONF, str(MAX_BROADCAST_ROWS)))
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (counting at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    limit = max_broadcast_rows(df) if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
     """``(broadcast(df), True)`` when ``df`` is proven small, else ``(df, False)``.
 
     Call it on materialised or cheap-to-compute dimensions only: the check
-    runs a job over ``df``.
-    """
+    runs a job over ``df``."""
     if is_small(df, max_rows):
         return F.broadcast(df), True
     return df, False
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, condition_on: list[str] | None = None,
+                   how: str = "left", null_safe: tuple[str, ...] = (), salts: int = JOIN_SALTS) -> DataFrame:
+    """Join a large fact table to a dimension on the columns ``condition_on``.
+
+    A dimension proven small is broadcast: no shuffle at all. Otherwise both
+    sides are shuffled on the key plus a salt: each fact row takes a salt from
+    a hash of its own values and every dimension row is repeated once per
+    salt, so a key holding a large share of the facts is split over ``salts``
+    tasks instead of one. ``null_safe`` keys match NULL to NULL. The result
+    holds the fact columns followed by the dimension's other columns."""
+    keys = list(condition_on or [])
+    other = [c for c in dim.columns if c not in keys]
+    renamed = dim.select(*[F.col(k).alias(f"_d_{k}") for k in keys], *other)
+
+    def condition() -> Column:
+        cond = F.lit(True)
+        for k in keys:
+            left, right = F.col(k), F.col(f"_d_{k}")
+            cond = cond & (left.eqNullSafe(right) if k in null_safe else left == right)
+        return cond
+
+    small, is_bcast = broadcast_if_small(renamed)
+    if is_bcast:
+        joined = fact.join(small, condition(), how)
+    else:
+        salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), F.lit(salts)))
+        salted_dim = renamed.withColumn("_d_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                                         F.lit(salts - 1).cast("bigint"))))
+        joined = salted_fact.join(salted_dim, condition() & (F.col("_salt") == F.col("_d_salt")), how) \
+            .drop("_salt", "_d_salt")
+    return joined.drop(*[f"_d_{k}" for k in keys])
