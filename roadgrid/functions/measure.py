@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 # A plain decimal: optional minus, digits, optional fraction. \z anchors at the
 # very end so a trailing newline does not slip through.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
-_EXACT_DECIMAL = r"^-?[0-9]{1,16}(\.[0-9]+)?\z"
+# The same, allowing outer spaces, capturing the decimal itself.
+_SPACED_DECIMAL = r"^ *(-?[0-9]+(\.[0-9]+)?) *\z"
 EXACT_TYPE = "decimal(38,12)"
+# Integer digits a measure may have to be summed exactly without overflow.
+_EXACT_INT_DIGITS = 16
 
 # Congestion bands of a mean occupancy: [0,15) -> 0, [15,30) -> 1, [30,50) -> 2,
 # anything else (negative, >= 50, NULL, NaN) -> 3.
@@ -45,21 +48,32 @@ def is_plain_decimal(text: str | Column) -> Column:
     return _c(text).rlike(PLAIN_DECIMAL)
 
 
+def measure_digits(k: str | Column = "k") -> Column:
+    """The plain decimal inside ``k`` without outer spaces, or '' when there is none."""
+    return F.regexp_extract(_c(k), _SPACED_DECIMAL, 1)
+
+
 def measure(k: str | Column = "k") -> Column:
     """The measure as a double, NULL when missing."""
-    text = measure_text(k)
-    return F.when(is_plain_decimal(text), text.try_cast("double"))
+    digits = measure_digits(k)
+    return F.when(digits != "", digits.try_cast("double"))
 
 
 def measure_exact(k: str | Column = "k") -> Column:
     """The measure as an exact decimal, NULL when missing or too large."""
-    text = measure_text(k)
-    return F.when(text.rlike(_EXACT_DECIMAL), text.try_cast(EXACT_TYPE))
+    digits = measure_digits(k)
+    int_digits = F.length(F.substring_index(F.regexp_replace(digits, "^-", ""), ".", 1))
+    return F.when((digits != "") & (int_digits <= _EXACT_INT_DIGITS), digits.try_cast(EXACT_TYPE))
 
 
 def with_measure(df, k: str = "k"):
     """Add the hidden measure columns used by :func:`mean_sums`."""
-    return df.withColumns({MEASURE: measure(k), MEASURE_EXACT: measure_exact(k)})
+    digits = measure_digits(k)
+    int_digits = F.length(F.substring_index(F.regexp_replace(digits, "^-", ""), ".", 1))
+    return df.withColumns({
+        MEASURE: F.when(digits != "", digits.try_cast("double")),
+        MEASURE_EXACT: F.when((digits != "") & (int_digits <= _EXACT_INT_DIGITS), digits.try_cast(EXACT_TYPE)),
+    })
 
 
 def mean_sums() -> list[Column]:

@@ -45,8 +45,13 @@ def hour_title(t_1h: str | Column = "t_1h", prefix: str = TITLE_PREFIX) -> Colum
 
 
 def midnight(ts: str | Column) -> Column:
-    """Floor an instant to midnight UTC."""
-    return F.date_trunc("day", F.to_utc_timestamp(_c(ts), "UTC"))
+    """Floor an instant to midnight UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_c(ts)) / 86400) * 86400)
+
+
+def utc_midnight_of(date_text: str | Column) -> Column:
+    """The instant of 00:00 UTC on a ``YYYY-MM-DD`` date."""
+    return F.to_timestamp(F.concat(_c(date_text), F.lit("T00:00:00+00:00")), HOUR_FORMAT)
 
 
 def day_window(run_ts: str | Column) -> tuple[Column, Column]:

@@ -107,3 +107,16 @@ def test_day_window_and_trailing_window(spark):
     start, end = time.trailing_window(F.col("r"))
     row = df.select(start, end).first()
     assert (row[0].isoformat(), row[1].isoformat()) == ("2021-12-14T13:45:00", "2021-12-15T13:45:00")
+
+
+def test_day_window_ignores_session_time_zone(spark):
+    from roadgrid.functions.time import midnight, utc_midnight_of
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2021-12-15T02:30:00+00:00",)], "s string").select(
+            time.hour_instant("s").alias("r"))
+        row = df.select(F.unix_seconds(midnight("r")), F.unix_seconds(utc_midnight_of(F.lit("2021-12-15")))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row[0] == row[1] == 1639526400
