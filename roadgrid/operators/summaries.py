@@ -151,3 +151,23 @@ def district_hour_of_day_profile(district: DataFrame) -> DataFrame:
     out = (district.withColumn("hour", local_hour("t_1h")).groupBy("c_ar", "hour")
            .agg(F.avg("k").alias("k"), F.count(F.lit(1)).alias("n_days")))
     return out.withColumn("risk", risk_band("k"))
+
+
+def district_zone_coverage(report: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per (district, local day): zones listed for the district, zones with at
+    least one reported hour that day, and their share."""
+    listed = zones.groupBy("c_ar").agg(F.countDistinct("c_qu").alias("n_zones"))
+    reported = (report.withColumn("local_date", local_date("t_1h"))
+                .groupBy("c_ar", "local_date").agg(F.countDistinct("c_qu").alias("n_reported")))
+    return reported.join(listed, "c_ar").select(
+        "c_ar", "local_date", "n_zones", "n_reported",
+        (F.col("n_reported") / F.col("n_zones")).alias("coverage"))
+
+
+def zone_hour_band_heatmap(report: DataFrame) -> DataFrame:
+    """Per (zone, local hour of day): report rows over all days and the share
+    of them in each congestion band."""
+    counted = (report.withColumn("hour", local_hour("t_1h")).groupBy("c_qu", "hour")
+               .agg(F.count(F.lit(1)).alias("n_rows"), *_band_counts()))
+    shares = [(F.col(f"n_{b}") / F.col("n_rows")).alias(f"share_{b}") for b in ("green", "yellow", "orange", "red")]
+    return counted.select("c_qu", "hour", "n_rows", *shares)

@@ -614,3 +614,18 @@ FROM (SELECT t_1h, c_qu, c_ar, geom, CAST(avg(m) AS DOUBLE) AS k FROM joined GRO
 """
 
 REFRESH_ZONE_LOOKUP_SQL = ZONE_LOOKUP_SQL
+
+DISTRICT_ZONE_COVERAGE_SQL = _REPORT_CTE + """
+, listed AS (SELECT c_ar, count(DISTINCT c_qu) AS n_zones FROM zones GROUP BY c_ar),
+reported AS (SELECT c_ar, substr(t_1h, 1, 10) AS local_date, count(DISTINCT c_qu) AS n_reported
+             FROM report GROUP BY ALL)
+SELECT r.c_ar, r.local_date, l.n_zones, r.n_reported, r.n_reported / l.n_zones AS coverage
+FROM reported r JOIN listed l USING (c_ar)
+"""
+
+ZONE_HOUR_BAND_HEATMAP_SQL = _REPORT_CTE + """
+SELECT c_qu, CAST(substr(t_1h, 12, 2) AS INTEGER) AS hour, count(*) AS n_rows,
+       count(*) FILTER (risk = 0) / count(*) AS share_green, count(*) FILTER (risk = 1) / count(*) AS share_yellow,
+       count(*) FILTER (risk = 2) / count(*) AS share_orange, count(*) FILTER (risk = 3) / count(*) AS share_red
+FROM report GROUP BY ALL
+"""

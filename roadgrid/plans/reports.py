@@ -150,3 +150,14 @@ def congestion_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TrafficData(spark, data_dir)
     rows = own_position_zone(latest_fetch(data.readings), data.lookup)
     return ops.zone_hourly_once(rows, data.zones)
+
+
+def district_zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and local day, how many of its zones had a usable measure."""
+    data, report = _report(spark, data_dir)
+    return summaries.district_zone_coverage(report, data.zones)
+
+
+def zone_hour_band_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and local hour of day, the share of reported hours in each band."""
+    return summaries.zone_hour_band_heatmap(_report(spark, data_dir)[1])
