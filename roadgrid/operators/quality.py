@@ -14,6 +14,8 @@ from roadgrid.functions.geo import POINT_SEPARATOR
 from roadgrid.functions.measure import (MEASURE, PLAIN_DECIMAL, is_plain_decimal, mean_sums, mean_value,
                                         measure_text, reading_band, with_measure, N_MEASURES)
 from roadgrid.functions.time import HOUR_PATTERN, hour_instant, local_hour
+from roadgrid.operators.sizing import broadcast_if_small
+from roadgrid.session import materialize
 from roadgrid.sources.tables import READINGS_COLUMNS
 
 TASKS = ("clean", "execute_command", "merge")
@@ -264,31 +266,43 @@ def late_rows(readings: DataFrame) -> DataFrame:
             .select(*READINGS_COLUMNS).distinct())
 
 
+def _next_day(run_date: str = "run_date") -> F.Column:
+    return F.date_format(F.date_add(F.to_date(run_date), 1), "yyyy-MM-dd")
+
+
 def run_overlap_rows(readings: DataFrame) -> DataFrame:
     """Per consecutive run dates (D-1, D): (iu_ac, t_1h) pairs landed by both, and
     how many disagree on their set of distinct (k, geo_point_2d) values.
 
-    Sets are compared by counting: equal when both sides and their
-    intersection have the same size, so no group is ever collected."""
-    elements = readings.select("run_date", "iu_ac", "t_1h", "k", "geo_point_2d").distinct()
-    sizes = elements.groupBy("run_date", "iu_ac", "t_1h").agg(F.count(F.lit(1)).alias("_n"))
-    prev = sizes.select(F.date_format(F.date_add(F.to_date("run_date"), 1), "yyyy-MM-dd").alias("run_date"),
-                        "iu_ac", "t_1h", F.col("_n").alias("_n_prev"))
-    pairs = sizes.join(prev, ["run_date", "iu_ac", "t_1h"])
-    e_prev = elements.select(F.date_format(F.date_add(F.to_date("run_date"), 1), "yyyy-MM-dd").alias("_rd"),
-                             F.col("iu_ac").alias("_iu"), F.col("t_1h").alias("_t"),
-                             F.col("k").alias("_k"), F.col("geo_point_2d").alias("_g"))
-    cond = ((F.col("run_date") == F.col("_rd")) & (F.col("iu_ac") == F.col("_iu")) & (F.col("t_1h") == F.col("_t"))
-            & F.col("k").eqNullSafe(F.col("_k")) & F.col("geo_point_2d").eqNullSafe(F.col("_g")))
-    common = elements.join(e_prev, cond).groupBy("run_date", "iu_ac", "t_1h").agg(F.count(F.lit(1)).alias("_n_both"))
-    compared = pairs.join(common, ["run_date", "iu_ac", "t_1h"], "left").withColumn(
-        "_same", (F.col("_n") == F.col("_n_prev")) & (F.col("_n") == F.coalesce("_n_both", F.lit(0))))
+    The keys landed by two consecutive runs are found first, on distinct keys
+    only; the readings are then cut down to those keys (a semi join) before the
+    sets are compared. Sets are compared by counting: equal when both sides and
+    their intersection have the same size, so no group is ever collected."""
+    key = ["run_date", "iu_ac", "t_1h"]
+    keys = readings.select(*key).distinct()
+    shifted = keys.select(_next_day().alias("run_date"), "iu_ac", "t_1h")
+    shared = materialize(keys.join(shifted, key))
+    shared_b, _ = broadcast_if_small(shared)
+    values = ["k", "geo_point_2d"]
+    current = readings.select(*key, *values).join(shared_b, key, "left_semi").distinct()
+    previous = (readings.select(_next_day().alias("run_date"), "iu_ac", "t_1h", *values)
+                .join(shared_b, key, "left_semi").distinct())
+    n_cur = current.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    n_prev = previous.groupBy(*key).agg(F.count(F.lit(1)).alias("_n_prev"))
+    prev_renamed = previous.select(*[F.col(c).alias(f"_p_{c}") for c in key + values])
+    cond = F.lit(True)
+    for c in key:
+        cond = cond & (F.col(c) == F.col(f"_p_{c}"))
+    for c in values:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    n_both = current.join(prev_renamed, cond).groupBy(*key).agg(F.count(F.lit(1)).alias("_n_both"))
+    compared = (shared.join(n_cur, key).join(n_prev, key).join(n_both, key, "left")
+                .withColumn("_same", (F.col("_n") == F.col("_n_prev"))
+                            & (F.col("_n") == F.coalesce("_n_both", F.lit(0)))))
     counts = compared.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_pairs"),
                                               _count_if(~F.col("_same")).alias("n_disagree"))
     run_dates = readings.select("run_date").distinct()
-    consecutive = run_dates.join(
-        run_dates.select(F.date_format(F.date_add(F.to_date("run_date"), 1), "yyyy-MM-dd").alias("run_date")),
-        "run_date")
+    consecutive = run_dates.join(run_dates.select(_next_day().alias("run_date")), "run_date")
     return consecutive.join(counts, "run_date", "left").select(
         "run_date", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
         F.coalesce("n_disagree", F.lit(0)).cast("bigint").alias("n_disagree"))
