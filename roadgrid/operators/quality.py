@@ -234,35 +234,40 @@ def _fetch_bounds(readings: DataFrame) -> DataFrame:
 
 
 def refetch_corrections(readings: DataFrame) -> DataFrame:
-    """Readings whose single ``k`` changed between the first and last fetch of a run date."""
-    bounds = F.broadcast(_fetch_bounds(readings))
-    rows = readings.join(bounds, "run_date").where(
-        (F.col("fetched_at") == F.col("_first")) | (F.col("fetched_at") == F.col("_last")))
-    distinct_k = rows.select("run_date", "iu_ac", "t_1h", "fetched_at", "_first", "_last", "k").distinct()
-    per_fetch = distinct_k.groupBy("run_date", "iu_ac", "t_1h", "fetched_at", "_first", "_last").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("k", ignorenulls=False).alias("k"))
-    single = per_fetch.where(F.col("_n") == 1)
-    first = single.where(F.col("fetched_at") == F.col("_first")).select(
-        "run_date", "iu_ac", "t_1h", F.col("k").alias("k_first"), F.col("fetched_at").alias("fetched_first"))
-    last = single.where(F.col("fetched_at") == F.col("_last")).select(
-        "run_date", "iu_ac", "t_1h", F.col("k").alias("k_last"), F.col("fetched_at").alias("fetched_last"))
-    both = first.join(last, ["run_date", "iu_ac", "t_1h"])
-    return both.where(~F.col("k_first").eqNullSafe(F.col("k_last"))).select(
-        "run_date", "iu_ac", "t_1h", "k_first", "k_last", "fetched_first", "fetched_last")
+    """Readings whose single ``k`` changed between the first and last fetch of a run date.
+
+    Two shuffles: distinct (key, fetch role, k) values, then one row per key
+    with the number of k values seen in each role."""
+    bounds, _ = broadcast_if_small(_fetch_bounds(readings))
+    role = (F.when(F.col("fetched_at") == F.col("_first"), "first")
+            .when(F.col("fetched_at") == F.col("_last"), "last"))
+    values = (readings.join(bounds, "run_date").withColumn("_role", role).where(F.col("_role").isNotNull())
+              .select("run_date", "iu_ac", "t_1h", "_role", "k", "_first", "_last").distinct())
+    first, last = F.col("_role") == "first", F.col("_role") == "last"
+    per_key = values.groupBy("run_date", "iu_ac", "t_1h").agg(
+        _count_if(first).alias("_n_first"), _count_if(last).alias("_n_last"),
+        F.max(F.when(first, F.struct("k"))).alias("_k_first"), F.max(F.when(last, F.struct("k"))).alias("_k_last"),
+        F.max("_first").alias("fetched_first"), F.max("_last").alias("fetched_last"))
+    return (per_key.where((F.col("_n_first") == 1) & (F.col("_n_last") == 1)
+                          & ~F.col("_k_first.k").eqNullSafe(F.col("_k_last.k")))
+            .select("run_date", "iu_ac", "t_1h", F.col("_k_first.k").alias("k_first"),
+                    F.col("_k_last.k").alias("k_last"), "fetched_first", "fetched_last"))
 
 
 def late_rows(readings: DataFrame) -> DataFrame:
     """Rows of a run date's last fetch whose (iu_ac, t_1h, geo_point_2d) is absent
-    from its first fetch."""
-    bounds = F.broadcast(_fetch_bounds(readings))
-    tagged = readings.join(bounds, "run_date")
-    last = tagged.where(F.col("fetched_at") == F.col("_last")).select(*readings.columns)
-    first_keys = (tagged.where(F.col("fetched_at") == F.col("_first"))
-                  .select("run_date", F.col("iu_ac").alias("_iu"), F.col("t_1h").alias("_t"),
-                          F.col("geo_point_2d").alias("_g")).distinct())
-    cond = ((F.col("run_date") == F.col("_rd")) & (F.col("iu_ac") == F.col("_iu")) & (F.col("t_1h") == F.col("_t"))
-            & F.col("geo_point_2d").eqNullSafe(F.col("_g")))
-    return (last.join(first_keys.withColumnRenamed("run_date", "_rd"), cond, "left_anti")
+    from its first fetch.
+
+    One shuffle: a window over (run_date, iu_ac, t_1h, geo_point_2d) tells each
+    last-fetch row whether its key was in the first fetch; the distinct that
+    follows reuses that partitioning."""
+    bounds, _ = broadcast_if_small(_fetch_bounds(readings))
+    tagged = readings.join(bounds, "run_date").where(
+        (F.col("fetched_at") == F.col("_first")) | (F.col("fetched_at") == F.col("_last")))
+    w = Window.partitionBy("run_date", "iu_ac", "t_1h", "geo_point_2d")
+    seen_first = F.max((F.col("fetched_at") == F.col("_first")).cast("int")).over(w)
+    return (tagged.withColumn("_seen_first", seen_first)
+            .where((F.col("fetched_at") == F.col("_last")) & (F.col("_seen_first") == 0))
             .select(*READINGS_COLUMNS).distinct())
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadgrid.functions.measure import risk_band
 from roadgrid.functions.time import hour_instant, local_date, local_hour, week_start
+from roadgrid.session import materialize
 
 REPORT_ORDER = ("t_1h", "c_qu", "c_ar", "geom")
 
@@ -24,13 +25,17 @@ def _band_counts(risk: str = "risk") -> list:
 def order_report(report: DataFrame) -> DataFrame:
     """The report with a 1-based ``position`` in (t_1h, c_qu, c_ar, geom) text order.
 
-    Rows are numbered within each hour in parallel; each hour's offset is the
-    running total of the row counts of earlier hours (one row per hour)."""
-    within = F.row_number().over(Window.partitionBy("t_1h").orderBy("c_qu", "c_ar", "geom"))
-    counts = report.groupBy("t_1h").agg(F.count(F.lit(1)).alias("_n"))
+    Rows are numbered within each hour in parallel (the numbered report is
+    checkpointed, so it is computed once); each hour's offset is the running
+    total of the row counts of earlier hours, a table of one row per hour."""
+    hour = Window.partitionBy("t_1h")
+    numbered = materialize(report.withColumns({
+        "_within": F.row_number().over(hour.orderBy("c_qu", "c_ar", "geom")),
+        "_n": F.count(F.lit(1)).over(hour)}))
+    counts = numbered.where(F.col("_within") == 1).select("t_1h", "_n")
     running = Window.orderBy("t_1h").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("t_1h", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    return (report.withColumn("_within", within)
+    return (numbered
             .join(F.broadcast(offsets), "t_1h")
             .withColumn("position", (F.col("_offset") + F.col("_within")).cast("bigint"))
             .select(*report.columns, "position"))
@@ -119,8 +124,8 @@ def zone_daily_summary(report: DataFrame) -> DataFrame:
 
 def weekly_zone_trend(report: DataFrame) -> DataFrame:
     """Per (c_qu, week starting Monday): mean k and its change from the week before."""
-    weekly = (report.withColumn("week_start", week_start(local_date("t_1h")))
-              .groupBy("c_qu", "week_start").agg(F.avg("k").alias("mean_k")))
+    weekly = materialize(report.withColumn("week_start", week_start(local_date("t_1h")))
+                         .groupBy("c_qu", "week_start").agg(F.avg("k").alias("mean_k")))
     previous = weekly.select("c_qu", F.date_format(F.date_add(F.to_date("week_start"), 7), "yyyy-MM-dd")
                              .alias("week_start"), F.col("mean_k").alias("_prev"))
     return (weekly.join(previous, ["c_qu", "week_start"], "left")
