@@ -66,6 +66,26 @@ def measure_exact(k: str | Column = "k") -> Column:
     return F.when((digits != "") & (int_digits <= _EXACT_INT_DIGITS), digits.try_cast(EXACT_TYPE))
 
 
+def cast_measure(df, k: str = "k", strict: bool = False):
+    """Replace ``k`` by its measure as a double.
+
+    With ``strict``, a value that is neither missing ('' or NULL) nor a plain
+    decimal fails the job (an ANSI cast of the text), so bad feeds stop early;
+    otherwise it becomes NULL."""
+    if not strict:
+        return df.withColumn(k, measure(k))
+    text = measure_text(k)
+    checked = F.when(F.col(k).isNull() | (text == ""), F.lit(None).cast("double")) \
+        .when(is_plain_decimal(text), text.cast("double")) \
+        .otherwise(F.raise_error(F.concat(F.lit("not a plain decimal measure: "), F.col(k))).cast("double"))
+    return df.withColumn(k, checked)
+
+
+def drop_blank_measure(df, k: str = "k"):
+    """Drop readings whose measure text is NULL or empty."""
+    return df.where(F.col(k).isNotNull() & (F.col(k) != ""))
+
+
 def with_measure(df, k: str = "k"):
     """Add the hidden measure columns used by :func:`mean_sums`."""
     digits = measure_digits(k)

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadgrid.sources.tables import PARTITION_COLUMNS
 
+# Headed CSV with quotes escaped by doubling; NULL is an empty field, the empty
+# string is "" and outer spaces are kept.
+CSV_EXPORT = {"header": True, "escape": '"', "quote": '"', "emptyValue": '""',
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_partitioned(df: DataFrame, root: str, columns=PARTITION_COLUMNS, fmt: str = "parquet") -> None:
     """Write ``df`` under ``root`` partitioned by ``columns``, replacing only the
@@ -22,7 +27,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` as a whole."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.options(sep=";", header=True, escape='"', quote='"')
+        writer = writer.options(sep=";", header=True, escape='"', quote='"', emptyValue='""',
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.save(path)
 
 
@@ -31,16 +37,13 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     fields stay valid JSON. ``single_file`` funnels the write through one task
     and is meant for small exports only."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(header=True, escape='"', quote='"', emptyValue="")
-     .csv(path))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_EXPORT).csv(path)
 
 
 def export_csv_partitioned(df: DataFrame, root: str, columns=("run_date",)) -> None:
     """One CSV folder per value of ``columns``, replacing only those folders."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*columns).options(header=True, escape='"', quote='"', emptyValue="")
-     .csv(root))
+     .partitionBy(*columns).options(**CSV_EXPORT).csv(root))
 
 
 def read_partitioned(spark: SparkSession, root: str, schema=None) -> DataFrame:

@@ -43,3 +43,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return df
     require_columns(df, columns, name)
     return df.select(*columns)
+
+
+def scan_csv(spark: SparkSession, path: str, sep: str = ";", columns=None) -> DataFrame:
+    """Read a headed CSV export with every column as text.
+
+    Quotes are escaped by doubling (as spreadsheet tools and pandas write
+    them), so GeoJSON fields stay valid JSON; outer spaces are kept.
+    ``columns`` checks and keeps the named columns."""
+    # An unquoted empty field is NULL and a quoted one ("") the empty string:
+    # the reader's null marker is set to a character no export contains.
+    df = (spark.read.options(header=True, sep=sep, quote='"', escape='"', multiLine=False,
+                             nullValue="\u0000", emptyValue="",
+                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                             inferSchema=False, encoding="UTF-8")
+          .csv(path))
+    if columns is not None:
+        require_columns(df, columns, path)
+        df = df.select(*columns)
+    return df
