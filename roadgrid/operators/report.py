@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadgrid.functions.measure import (MEASURE, mean_sums, mean_value, merge_sums, risk_band,
-                                        with_measure, N_MEASURES, drop_sums)
+from roadgrid.functions.measure import (MEASURE, N_MEASURES, mean_sums, mean_value, merge_sums, risk_band,
+                                        with_measure)
 from roadgrid.functions.geo import coordinates_text
 from roadgrid.operators.enrich import first_zone_attributes
 from roadgrid.operators.sizing import broadcast_if_small
@@ -100,6 +100,3 @@ def zone_hourly_once(rows: DataFrame, zones: DataFrame) -> DataFrame:
         "t_1h", "c_qu", "c_ar", k.alias("k"), risk_band(k).alias("risk"),
         F.col(N_MEASURES).alias("n_readings"), "n_sensors")
 
-
-__all__ = ["zone_hourly_congestion", "district_hourly", "zone_hourly_narrow", "zone_hourly_once",
-           "hourly_sums", "measured_readings", "zone_groups", "drop_sums"]
