@@ -27,6 +27,15 @@ class NoGoodFetchError(RuntimeError):
     """A run date has no response with status 200 and a non-empty body."""
 
 
+def no_good_fetch(exports: DataFrame) -> DataFrame:
+    """Run dates with no response of status 200 and a non-empty body, with
+    their fetch count and the statuses seen."""
+    return (exports.groupBy("run_date")
+            .agg(F.max(payloads.is_good_fetch()).alias("_ok"), F.count(F.lit(1)).alias("n_fetches"),
+                 F.array_sort(F.collect_set("http_status")).alias("statuses"))
+            .where(~F.col("_ok")).drop("_ok"))
+
+
 def land_raw(exports: DataFrame, root: str) -> tuple[DataFrame, list[str]]:
     """Store the latest good copy of every distinct body, unparsed, partitioned
     by run date; rerunning replaces only the run dates landed.
@@ -37,19 +46,20 @@ def land_raw(exports: DataFrame, root: str) -> tuple[DataFrame, list[str]]:
     landed = (exports.sparkSession.read.schema(
         "fetch_id bigint, requested_at timestamp, body string, n_lines bigint, run_date string")
         .option("basePath", root).parquet(root))
-    bad = (exports.groupBy("run_date").agg(F.max(payloads.is_good_fetch()).alias("_ok"))
-           .where(~F.col("_ok")).select("run_date").collect())
+    bad = no_good_fetch(exports).select("run_date").collect()
     return landed, sorted(r["run_date"] for r in bad)
 
 
 def land_raw_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each run date's raw responses unparsed, replacing earlier copies,
-    and report run dates that have no good fetch."""
+    and report run dates that have no good fetch (logged, and stored under
+    ``no_good_fetch`` next to the landed bodies)."""
     data = TrafficData(spark, data_dir)
-    root = out_dir or work_dir(spark, "raw")
-    landed, no_good = land_raw(data.exports, root)
+    base = out_dir or work_dir(spark, "raw")
+    landed, no_good = land_raw(data.exports, f"{base}/bodies")
     if no_good:
         log.warning("run dates without a good fetch: %s", ", ".join(no_good))
+    no_good_fetch(data.exports).write.mode("overwrite").parquet(f"{base}/no_good_fetch")
     return landed.select("run_date", "fetch_id", "requested_at", "body", "n_lines")
 
 
