@@ -36,8 +36,9 @@ def test_day_read_prunes_partitions(spark, small_dir, scratch):
     df = stores.read_clean(spark, root, ["2026-03-20"])
     plan = _plan(df)
     assert "PartitionFilters" in plan and "year" in plan
-    assert {r["run_date"] for r in df.select("run_date").distinct().collect()} == {"2026-03-20"}
-    files = [n.metrics().apply("numFiles").value() for n in _nodes(df._jdf.queryExecution().executedPlan())
+    dates = df.select("run_date")
+    assert {r["run_date"] for r in dates.collect()} == {"2026-03-20"}
+    files = [n.metrics().apply("numFiles").value() for n in _nodes(dates._jdf.queryExecution().executedPlan())
              if "Scan" in n.nodeName() and n.metrics().contains("numFiles")]
     assert files == [1]
 
