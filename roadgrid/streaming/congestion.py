@@ -40,7 +40,8 @@ def zone_hourly_updates(stream: DataFrame, lookup: DataFrame, zones: DataFrame,
 
 
 def run_zone_hourly_congestion(stream: DataFrame, lookup: DataFrame, zones: DataFrame, out_dir: str,
-                               checkpoint_dir: str, lateness_hours: int = 48) -> DataFrame:
+                               checkpoint_dir: str, lateness_hours: int = 48,
+                               state_partitions: int | None = None) -> DataFrame:
     """Run the stream to the end of the available fetches, keeping an update log
     under ``out_dir``; return the current report (last update of each group)."""
     spark = stream.sparkSession
@@ -55,7 +56,8 @@ def run_zone_hourly_congestion(stream: DataFrame, lookup: DataFrame, zones: Data
         out.write.mode("overwrite").parquet(batch_path(log_root, batch_id))
 
     updates = zone_hourly_updates(stream, lookup, zones, lateness_hours)
-    run_to_end(updates.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_dir)
+    run_to_end(updates.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_dir, spark,
+               state_partitions)
     return zone_report_from_log(spark, log_root)
 
 
@@ -130,7 +132,7 @@ def red_zone_alerts(stream: DataFrame, lookup: DataFrame, zones: DataFrame) -> D
 
 
 def run_red_zone_alerts(stream: DataFrame, lookup: DataFrame, zones: DataFrame, out_dir: str,
-                        checkpoint_dir: str) -> DataFrame:
+                        checkpoint_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Run the alert stream to the end of the available fetches; each alert is
     written once (per batch id, so a replayed batch overwrites itself)."""
     root = f"{out_dir.rstrip('/')}/alerts"
@@ -139,5 +141,5 @@ def run_red_zone_alerts(stream: DataFrame, lookup: DataFrame, zones: DataFrame,
         batch.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
     run_to_end(red_zone_alerts(stream, lookup, zones).writeStream.outputMode("append")
-               .foreachBatch(write_batch), checkpoint_dir)
+               .foreachBatch(write_batch), checkpoint_dir, stream.sparkSession, state_partitions)
     return stream.sparkSession.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(root).drop("batch_id")
