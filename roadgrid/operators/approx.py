@@ -19,7 +19,7 @@ def placed_measures(readings: DataFrame, lookup: DataFrame, zones: DataFrame) ->
     """Readings with a measure, each with the zone of its own position and that
     zone's district (first zone row); rows without a zone drop."""
     rows = own_position_zone(readings.select("iu_ac", "geo_point_2d", "t_1h", "k"), lookup)
-    first_ar, _ = broadcast_if_small(first_zone_attributes(zones, ("c_ar",)))
+    first_ar, _ = broadcast_if_small(first_zone_attributes(zones, ("c_ar",)), bound=zones)
     return (rows.where(F.col("c_qu").isNotNull()).withColumn("m", measure("k")).where(F.col("m").isNotNull())
             .join(first_ar, "c_qu"))
 

@@ -59,7 +59,7 @@ def zone_hourly_congestion(readings: DataFrame, lookup: DataFrame, zones: DataFr
     dimension = _placed(lookup).join(groups.select("c_qu", "_gid"), "c_qu").select("iu_ac", "_gid")
     sums = hourly_sums(readings, dimension, ["_gid"])
     attrs, _ = broadcast_if_small(groups.where(F.col("zone_ord") == F.col("_gid"))
-                                  .select("_gid", "c_qu", "c_ar", "geom"))
+                                  .select("_gid", "c_qu", "c_ar", "geom"), bound=zones)
     k = mean_value()
     return sums.join(attrs, "_gid").select("t_1h", "c_qu", "c_ar", "geom", k.alias("k"),
                                            risk_band(k).alias("risk"))
@@ -81,7 +81,7 @@ def zone_hourly_narrow(readings: DataFrame, lookup: DataFrame, zones: DataFrame)
     sums = hourly_sums(readings, dimension, ["c_qu", "c_ar"])
     custom = first_zone_attributes(zones.withColumn("geom_custom", coordinates_text("geom")),
                                    ("geom_custom",))
-    custom, _ = broadcast_if_small(custom)
+    custom, _ = broadcast_if_small(custom, bound=zones)
     k = mean_value()
     return sums.join(custom, "c_qu", "left").select(
         "t_1h", "c_qu", "c_ar", k.alias("k"), risk_band(k).alias("risk"), "geom_custom")
@@ -94,7 +94,7 @@ def zone_hourly_once(rows: DataFrame, zones: DataFrame) -> DataFrame:
     measured = measured.where(F.col(MEASURE).isNotNull())
     per_sensor = measured.groupBy("t_1h", "c_qu", "iu_ac").agg(*mean_sums())
     per_zone = per_sensor.groupBy("t_1h", "c_qu").agg(*merge_sums(), F.count("iu_ac").alias("n_sensors"))
-    first_ar, _ = broadcast_if_small(first_zone_attributes(zones, ("c_ar",)))
+    first_ar, _ = broadcast_if_small(first_zone_attributes(zones, ("c_ar",)), bound=zones)
     k = mean_value()
     return per_zone.join(first_ar, "c_qu").select(
         "t_1h", "c_qu", "c_ar", k.alias("k"), risk_band(k).alias("risk"),

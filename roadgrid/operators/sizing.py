@@ -26,12 +26,16 @@ def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
+                       bound: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """``(broadcast(df), True)`` when ``df`` is proven small, else ``(df, False)``.
 
-    Call it on materialised or cheap-to-compute dimensions only: the check
+    ``bound`` is a table known to have at least as many rows as ``df`` (the
+    zone table for anything derived from it by filters, aggregation or
+    windows); counting it proves the bound without computing ``df``.
+    Otherwise call this on materialised or cheap dimensions only: the check
     runs a job over ``df``."""
-    if is_small(df, max_rows):
+    if is_small(df if bound is None else bound, max_rows):
         return F.broadcast(df), True
     return df, False
 
