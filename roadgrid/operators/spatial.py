@@ -23,6 +23,9 @@ from roadgrid.operators.sizing import broadcast_if_small
 
 # Cells per side of the median zone's bounding box when no cell size is given.
 CELLS_PER_ZONE_SIDE = 2
+# Most cells per side any zone may span, so one huge or malformed zone cannot
+# blow up the grid (larger cells only lengthen the candidate lists).
+MAX_CELLS_PER_SIDE = 64
 MAX_BROADCAST_CELLS = 500_000
 
 
@@ -42,12 +45,16 @@ def usable_zones(zones: DataFrame, order: str = "zone_ord") -> DataFrame:
 
 
 def default_cell_size(prepared: DataFrame) -> float:
-    """Half the median bounding-box side of the usable zones (one scalar)."""
+    """Half the median bounding-box side of the usable zones, but never so small
+    that the largest zone spans more than ``MAX_CELLS_PER_SIDE`` cells a side
+    (one small aggregate)."""
     side = F.greatest(F.col("bbox.max_x") - F.col("bbox.min_x"),
                       F.col("bbox.max_y") - F.col("bbox.min_y"))
-    row = prepared.agg(F.percentile_approx(side, 0.5).alias("s")).first()
-    median = row["s"] if row and row["s"] else 0.0
-    return median / CELLS_PER_ZONE_SIDE if median > 0 else 1.0
+    row = prepared.agg(F.percentile_approx(side, 0.5).alias("median"), F.max(side).alias("largest")).first()
+    median = (row["median"] or 0.0) if row else 0.0
+    largest = (row["largest"] or 0.0) if row else 0.0
+    size = max(median / CELLS_PER_ZONE_SIDE, largest / MAX_CELLS_PER_SIDE)
+    return size if size > 0 else 1.0
 
 
 def _cell(value, size: float):
