@@ -46,15 +46,25 @@ def in_window(df: DataFrame, start: Column, end: Column, closed: str = "both") -
     return df.where(instant.isNotNull() & (instant >= start) & upper)
 
 
+def _instant(value) -> Column:
+    """A timestamp column from a Column, a datetime or ISO-8601 text (an offset,
+    when given, is honoured)."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        return F.to_timestamp(F.lit(value))
+    return F.lit(value)
+
+
 def fetch_day_window(readings: DataFrame, run_ts, closed: str = "both") -> DataFrame:
     """Readings of a run's day window: [midnight - 1 day, midnight] of ``run_ts`` (UTC)."""
-    start, end = day_window(F.lit(run_ts) if not isinstance(run_ts, Column) else run_ts)
+    start, end = day_window(_instant(run_ts))
     return in_window(readings, start, end, closed)
 
 
 def trailing_window_readings(readings: DataFrame, now) -> DataFrame:
     """Readings of the 24 hours before ``now`` (floored to the second), both ends included."""
-    start, end = trailing_window(F.lit(now) if not isinstance(now, Column) else now)
+    start, end = trailing_window(_instant(now))
     return in_window(readings, start, end, "both")
 
 

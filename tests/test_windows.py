@@ -45,3 +45,11 @@ def test_latest_readings_order_and_ties(spark):
     expected = sorted([r for r in rows if r[1] != "bad"], key=key)[:4]
     assert got == [(i + 1, r[0], r[2]) for i, r in enumerate(expected)]
     assert latest_readings(df, 100).count() == 5
+
+
+def test_window_parameters_accept_iso_text(spark):
+    df = _rows(spark)
+    got = sorted(r["iu_ac"] for r in fetch_day_window(df, "2021-12-15T13:45:00+00:00").collect())
+    assert got == ["1", "2", "3"]
+    got = sorted(r["iu_ac"] for r in trailing_window_readings(df, "2021-12-15T13:00:00Z").collect())
+    assert got == ["1", "3", "4"]
