@@ -31,6 +31,19 @@ def jobs() -> dict:
     return found
 
 
+def coerce(job, params: dict[str, str]) -> dict:
+    """Convert text parameters to the type of each parameter's default."""
+    signature = inspect.signature(job)
+    out = {}
+    for name, text in params.items():
+        if name not in signature.parameters:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}")
+        default = signature.parameters[name].default
+        out[name] = type(default)(text) if isinstance(default, (int, float)) and not isinstance(default, bool) \
+            else text
+    return out
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="roadgrid", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(jobs()))
@@ -39,9 +52,10 @@ def main(argv=None) -> None:
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     args = parser.parse_args(argv)
-    params = dict(p.split("=", 1) for p in args.param)
+    job = jobs()[args.job]
+    params = coerce(job, dict(p.split("=", 1) for p in args.param))
     spark = build_session(app_name=f"roadgrid-{args.job}")
-    result = jobs()[args.job](spark, args.data_dir, **params)
+    result = job(spark, args.data_dir, **params)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.options(header=True, escape='"', quote='"').csv(args.out)
