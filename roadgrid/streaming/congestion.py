@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from roadgrid.functions.measure import (MEASURE, MEASURE_EXACT, mean_sums, mean_value, risk_band,
-                                        with_measure, BAND_EDGES)
+from roadgrid.functions.measure import (BAND_EDGES, MEASURE, MEASURE_EXACT, mean_sums, mean_value, merge_sums,
+                                        risk_band, with_measure)
 from roadgrid.functions.time import hour_instant
 from roadgrid.operators.report import zone_groups
 from roadgrid.operators.sizing import broadcast_if_small
@@ -26,45 +26,53 @@ def accepted(stream: DataFrame, lateness_hours: int) -> DataFrame:
 
 def zone_hourly_updates(stream: DataFrame, lookup: DataFrame, zones: DataFrame,
                         lateness_hours: int = 48) -> DataFrame:
-    """Streaming mean accumulators per (t_1h, zone group) over accepted rows.
-
-    The watermark on the hour's instant, with the lateness as delay, lets
-    Spark drop the state of hours no accepted row can reach any more."""
+    """Streaming mean accumulators per (t_1h, zone group, event time) over accepted rows.
+
+    The event time is the earlier of the hour and the fetch time. The
+    watermark on it, with the lateness as delay, lets Spark drop the state of
+    hours no accepted row can reach any more, and it never runs ahead of the
+    fetches: a row dated in the future cannot push it forward and make Spark
+    drop on-time rows. Such a row forms its own partial group; partial groups
+    of one hour and zone are summed when the report is read."""
     groups = zone_groups(zones)
     dim = (lookup.where(F.col("c_qu").isNotNull()).select("iu_ac", "c_qu")
            .join(groups.select("c_qu", "_gid"), "c_qu").select("iu_ac", "_gid"))
     dim, _ = broadcast_if_small(dim)
     rows = with_measure(accepted(stream, lateness_hours).select("iu_ac", "t_1h", "k", "instant", "fetched_at"))
-    rows = rows.where(F.col(MEASURE).isNotNull()).withWatermark("instant", f"{int(lateness_hours)} hours")
-    return rows.join(dim, "iu_ac").groupBy("t_1h", "instant", "_gid").agg(*mean_sums())
+    rows = (rows.where(F.col(MEASURE).isNotNull())
+            .withColumn("event", F.least("instant", "fetched_at"))
+            .withWatermark("event", f"{int(lateness_hours)} hours"))
+    return rows.join(dim, "iu_ac").groupBy("t_1h", "_gid", "event").agg(*mean_sums())
 
 
 def run_zone_hourly_congestion(stream: DataFrame, lookup: DataFrame, zones: DataFrame, out_dir: str,
                                checkpoint_dir: str, lateness_hours: int = 48,
                                state_partitions: int | None = None) -> DataFrame:
-    """Run the stream to the end of the available fetches, keeping an update log
-    under ``out_dir``; return the current report (last update of each group)."""
+    """Run the stream to the end of the available fetches, keeping a log of
+    updated partial sums under ``out_dir``; return the current report."""
     spark = stream.sparkSession
-    groups = zone_groups(zones)
-    attrs = groups.where(F.col("zone_ord") == F.col("_gid")).select("_gid", "c_qu", "c_ar", "geom")
     log_root = f"{out_dir.rstrip('/')}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        k = mean_value()
-        out = batch.join(F.broadcast(attrs), "_gid").select(
-            *REPORT_KEYS, k.alias("k"), risk_band(k).alias("risk"))
-        out.write.mode("overwrite").parquet(batch_path(log_root, batch_id))
+        batch.write.mode("overwrite").parquet(batch_path(log_root, batch_id))
 
     updates = zone_hourly_updates(stream, lookup, zones, lateness_hours)
     run_to_end(updates.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_dir, spark,
                state_partitions)
-    return zone_report_from_log(spark, log_root)
+    return zone_report_from_log(spark, log_root, zones)
 
 
-def zone_report_from_log(spark: SparkSession, log_root: str) -> DataFrame:
-    log = spark.read.schema("t_1h string, c_qu string, c_ar string, geom string, k double, risk int, "
-                            "batch_id bigint").parquet(log_root)
-    return latest_per_key(log, REPORT_KEYS).select(*REPORT_KEYS, "k", "risk")
+def zone_report_from_log(spark: SparkSession, log_root: str, zones: DataFrame) -> DataFrame:
+    """The report from the update log: the last version of each partial group,
+    summed per hour and zone group, then the zone attributes attached."""
+    log = spark.read.parquet(log_root)
+    latest = latest_per_key(log, ["t_1h", "_gid", "event"])
+    sums = latest.groupBy("t_1h", "_gid").agg(*merge_sums())
+    groups = zone_groups(zones)
+    attrs, _ = broadcast_if_small(groups.where(F.col("zone_ord") == F.col("_gid"))
+                                  .select("_gid", "c_qu", "c_ar", "geom"), bound=zones)
+    k = mean_value()
+    return sums.join(attrs, "_gid").select(*REPORT_KEYS, k.alias("k"), risk_band(k).alias("risk"))
 
 
 # -- alerts ------------------------------------------------------------------
