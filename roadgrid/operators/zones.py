@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgrid.functions.geo import coordinates_text, multipolygon_first_ring, parse_point
-from roadgrid.functions.measure import measure
+from roadgrid.functions.measure import N_MEASURES, mean_sums, mean_value, measure, with_measure
 from roadgrid.functions.time import hour_instant
 from roadgrid.operators.sizing import broadcast_if_small
 from roadgrid.operators.spatial import first_container, zone_rings
@@ -113,3 +113,23 @@ def enrich_fanout(readings: DataFrame, lookup: DataFrame, zones: DataFrame) -> D
         F.sum(F.when(F.col("_fanned"), n).otherwise(0)).alias("n_fanned")).select(
         "run_date", *[F.col(c).cast("bigint") for c in ("n_clean", "n_enriched", "n_unplaced", "n_no_zone",
                                                           "n_fanned")])
+
+
+def sensor_drift(readings: DataFrame) -> DataFrame:
+    """For sensors reported at two or more positions: per position (in order of
+    first use) its hours, measure count and mean, and the change of the mean
+    from the sensor's previous position."""
+    per_position = (with_measure(readings.where(F.col("geo_point_2d").isNotNull())
+                                 .select("iu_ac", "geo_point_2d", "t_1h", "k"))
+                    .groupBy("iu_ac", "geo_point_2d")
+                    .agg(F.min(hour_instant("t_1h")).alias("first_hour"),
+                         F.max(hour_instant("t_1h")).alias("last_hour"), *mean_sums()))
+    positions = per_position.select("iu_ac", "geo_point_2d", "first_hour", "last_hour",
+                                    F.col(N_MEASURES).alias("n_measures"), mean_value().alias("mean_k"))
+    by_sensor = Window.partitionBy("iu_ac")
+    ordered = by_sensor.orderBy(F.col("first_hour").asc_nulls_last(), "geo_point_2d")
+    return (positions.withColumn("_n", F.count(F.lit(1)).over(by_sensor)).where(F.col("_n") > 1)
+            .withColumns({"prev_geo_point_2d": F.lag("geo_point_2d").over(ordered),
+                          "prev_mean_k": F.lag("mean_k").over(ordered)})
+            .select("iu_ac", "geo_point_2d", "first_hour", "last_hour", "n_measures", "mean_k",
+                    "prev_geo_point_2d", "prev_mean_k", (F.col("mean_k") - F.col("prev_mean_k")).alias("change")))

@@ -629,3 +629,16 @@ SELECT c_qu, CAST(substr(t_1h, 12, 2) AS INTEGER) AS hour, count(*) AS n_rows,
        count(*) FILTER (risk = 2) / count(*) AS share_orange, count(*) FILTER (risk = 3) / count(*) AS share_red
 FROM report GROUP BY ALL
 """
+
+SENSOR_DRIFT_CHECK_SQL = f"""
+WITH pos AS (
+  SELECT iu_ac, geo_point_2d, min({_INSTANT}) AS first_hour, max({_INSTANT}) AS last_hour,
+         count({_MEASURE}) AS n_measures, CAST(avg({_MEASURE}) AS DOUBLE) AS mean_k
+  FROM readings WHERE geo_point_2d IS NOT NULL GROUP BY ALL
+),
+moved AS (SELECT * FROM pos WHERE iu_ac IN (SELECT iu_ac FROM pos GROUP BY iu_ac HAVING count(*) > 1))
+SELECT iu_ac, geo_point_2d, first_hour, last_hour, n_measures, mean_k,
+       lag(geo_point_2d) OVER w AS prev_geo_point_2d, lag(mean_k) OVER w AS prev_mean_k,
+       mean_k - lag(mean_k) OVER w AS change
+FROM moved WINDOW w AS (PARTITION BY iu_ac ORDER BY first_hour NULLS LAST, geo_point_2d)
+"""

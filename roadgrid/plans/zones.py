@@ -51,3 +51,8 @@ def moved_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors reported at more than one position, per position with its zone."""
     data = TrafficData(spark, data_dir)
     return ops.moved_sensors(data.readings, data.lookup)
+
+
+def sensor_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moved sensors' mean occupancy per position and its change after each move."""
+    return ops.sensor_drift(TrafficData(spark, data_dir).readings)
