@@ -57,7 +57,8 @@ def default_cell_size(prepared: DataFrame) -> float:
     return size if size > 0 else 1.0
 
 
-def _cell(value, size: float):
+def grid_cell(value, size: float):
+    """Index of the grid cell holding a coordinate."""
     return F.floor(value / F.lit(size))
 
 
@@ -66,10 +67,10 @@ def zone_grid(prepared: DataFrame, cell_size: float) -> DataFrame:
     candidate zones ordered by line position."""
     b = F.col("bbox")
     cells = (prepared
-             .withColumn("cell_x", F.explode(F.sequence(_cell(b["min_x"], cell_size),
-                                                          _cell(b["max_x"], cell_size))))
-             .withColumn("cell_y", F.explode(F.sequence(_cell(b["min_y"], cell_size),
-                                                          _cell(b["max_y"], cell_size)))))
+             .withColumn("cell_x", F.explode(F.sequence(grid_cell(b["min_x"], cell_size),
+                                                          grid_cell(b["max_x"], cell_size))))
+             .withColumn("cell_y", F.explode(F.sequence(grid_cell(b["min_y"], cell_size),
+                                                          grid_cell(b["max_y"], cell_size)))))
     return (cells.groupBy("cell_x", "cell_y")
             .agg(F.array_sort(F.collect_list(F.struct("zone_ord", "c_qu", "edges")))
                  .alias("candidates")))
@@ -93,8 +94,8 @@ def first_container(points: DataFrame, prepared: DataFrame, point_col: str = "ge
     pt = parse_point(point_col)
     located = points.withColumns({
         "_pt": pt,
-        "_cx": _cell(pt["lon"], size),
-        "_cy": _cell(pt["lat"], size),
+        "_cx": grid_cell(pt["lon"], size),
+        "_cy": grid_cell(pt["lat"], size),
     })
     joined = located.join(grid, (F.col("_cx") == F.col("cell_x")) & (F.col("_cy") == F.col("cell_y")),
                           "left")
