@@ -176,3 +176,14 @@ def zone_hour_band_heatmap(report: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n_rows"), *_band_counts()))
     shares = [(F.col(f"n_{b}") / F.col("n_rows")).alias(f"share_{b}") for b in ("green", "yellow", "orange", "red")]
     return counted.select("c_qu", "hour", "n_rows", *shares)
+
+
+def zone_rank_stability(report: DataFrame, n: int = 5) -> DataFrame:
+    """Per (zone, week starting Monday): hours reported, hours among the ``n``
+    most congested zones of their hour, and that share."""
+    w = Window.partitionBy("t_1h").orderBy(F.col("k").desc(), "c_qu", "c_ar", "geom")
+    ranked = report.withColumns({"_rank": F.row_number().over(w),
+                                 "week_start": week_start(local_date("t_1h"))})
+    out = ranked.groupBy("c_qu", "week_start").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.count(F.when(F.col("_rank") <= n, 1)).alias("n_top"))
+    return out.withColumn("top_share", F.col("n_top") / F.col("n_hours"))

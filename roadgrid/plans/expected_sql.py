@@ -642,3 +642,14 @@ SELECT iu_ac, geo_point_2d, first_hour, last_hour, n_measures, mean_k,
        mean_k - lag(mean_k) OVER w AS change
 FROM moved WINDOW w AS (PARTITION BY iu_ac ORDER BY first_hour NULLS LAST, geo_point_2d)
 """
+
+ZONE_RANK_STABILITY_SQL = _REPORT_CTE + """
+, ranked AS (
+  SELECT c_qu, strftime(date_trunc('week', CAST(substr(t_1h, 1, 10) AS DATE)), '%Y-%m-%d') AS week_start,
+         row_number() OVER (PARTITION BY t_1h ORDER BY k DESC, c_qu, c_ar, geom) AS rnk
+  FROM report
+)
+SELECT c_qu, week_start, count(*) AS n_hours, count(*) FILTER (rnk <= 5) AS n_top,
+       count(*) FILTER (rnk <= 5) / count(*) AS top_share
+FROM ranked GROUP BY ALL
+"""

@@ -161,3 +161,8 @@ def district_zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_hour_band_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and local hour of day, the share of reported hours in each band."""
     return summaries.zone_hour_band_heatmap(_report(spark, data_dir)[1])
+
+
+def zone_rank_stability(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Per zone and week, how often the zone was among the ``n`` most congested of its hour."""
+    return summaries.zone_rank_stability(_report(spark, data_dir)[1], n)
