@@ -66,3 +66,27 @@ def test_duplicate_audit_equals_plain_grouping(spark, tables):
     readings = tables[0]
     plain = readings.groupBy(*readings.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
     assert sorted(map(repr, quality.duplicate_readings(readings).collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from roadgrid.operators.sizing import JOIN_SALTS, join_dimension
+
+    # One made-up sensor holds every fact row.
+    fact = spark.range(5000).select(F.lit("1001").alias("iu_ac"), F.col("id").cast("string").alias("t_1h"))
+    dim = spark.createDataFrame([("1001", "7"), ("1001", "8")], "iu_ac string, c_qu string")
+    spark.conf.set(MAX_ROWS_CONF, "0")
+    # Keep the shuffle's partitions as they are, so the spread is visible on this tiny input.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = join_dimension(fact, dim, ["iu_ac"], "left")
+        per_task = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        total = joined.count()
+    finally:
+        spark.conf.unset(MAX_ROWS_CONF)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert total == 10000
+    salts = fact.select(F.pmod(F.xxhash64(*fact.columns), F.lit(JOIN_SALTS)).alias("s")).distinct().count()
+    assert salts == JOIN_SALTS
+    assert len(per_task) > 1
