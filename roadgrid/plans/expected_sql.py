@@ -308,7 +308,8 @@ JOIN first_ar f ON f.c_qu = p.c_qu
 
 FETCH_DAY_WINDOW_SQL = f"""
 SELECT {_READINGS} FROM readings
-WHERE {_INSTANT} BETWEEN CAST({_LATEST_RUN} AS TIMESTAMPTZ) - INTERVAL 1 DAY AND CAST({_LATEST_RUN} AS TIMESTAMPTZ)
+WHERE {_INSTANT} BETWEEN CAST({_LATEST_RUN} || ' 00:00:00+00' AS TIMESTAMPTZ) - INTERVAL 24 HOUR
+                     AND CAST({_LATEST_RUN} || ' 00:00:00+00' AS TIMESTAMPTZ)
 """
 
 TRAILING_WINDOW_READINGS_SQL = f"""
