@@ -86,6 +86,7 @@ def kd_tree_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int |
     depend on the text alone, unless they are too many to fit beside a median.
     Slots number a shard's rows from 0 without a gap. Every row is placed,
     repeated ones too; an empty table gives no rows."""
+    dimensions = {f"dimension_{i}": c for i, c in enumerate(dimensions.values())}
     text = F.coalesce(F.col(text_col), F.lit(""))
     named = docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                         *[c.alias(f"_{d}") for d, c in dimensions.items()])

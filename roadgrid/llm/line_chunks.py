@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from roadgrid.llm.storage import stored
 
-#: One line in so many ends a chunk, on average.
-CHUNK_LINES = 3
-
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body names it."""
@@ -26,12 +23,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def chunks_of(text: Column) -> Column:
     """Array of (first, size, digest, passage) for a text's chunks, with lines counted from 1.
 
-    A rolling hash over the hashes of a line and the one before it says whether
-    the line ends a chunk. The passages, joined by line ends, are the text."""
-    def cut(lines: Column, hashes: Column) -> Column:
-        def end(line: Column, i: Column) -> Column:
-            rolled = F.xxhash64(line, F.get(hashes, i - 1))
-            return F.when((F.pmod(rolled, F.lit(CHUNK_LINES)) == 0) | (i == F.size(hashes) - 1), i + 1)
+    A hash rolls over the hashes of each line and the one before it; a chunk ends
+    where it is smaller than at the lines next to it. That makes three lines to a
+    chunk on average and two at least, except at the end of a text. The
+    passages, joined by line ends, are the text."""
+    def cut(lines: Column, hashes: Column, rolled: Column) -> Column:
+        def end(here: Column, i: Column) -> Column:
+            least = (here < F.get(rolled, i - 1)) & (here <= F.coalesce(F.get(rolled, i + 1), here))
+            return F.when(least | (i == F.size(rolled) - 1), i + 1)
 
         def chunk(ends: Column, last: Column, i: Column) -> Column:
             first = F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1
@@ -39,10 +38,13 @@ def chunks_of(text: Column) -> Column:
             return F.struct(first.alias("first"), size.alias("size"), F.xxhash64(F.slice(hashes, first, size)).alias("digest"),
                             F.array_join(F.slice(lines, first, size), "\n").alias("passage"))
 
-        return _let(F.filter(F.transform(hashes, end), lambda e: e.isNotNull()),
+        return _let(F.filter(F.transform(rolled, end), lambda e: e.isNotNull()),
                     lambda ends: F.transform(ends, lambda last, i: chunk(ends, last, i)))
 
-    return _let(F.split(text, "\n"), lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: cut(lines, hashes)))
+    def roll(lines: Column, hashes: Column) -> Column:
+        return _let(F.transform(hashes, lambda line, i: F.xxhash64(line, F.get(hashes, i - 1))), lambda rolled: cut(lines, hashes, rolled))
+
+    return _let(F.split(text, "\n"), lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: roll(lines, hashes)))
 
 
 def repeated_chunks(texts: DataFrame) -> DataFrame:
