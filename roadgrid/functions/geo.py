@@ -32,15 +32,23 @@ def parse_point(text: str | Column) -> Column:
                                second.try_cast("double").alias("lon")))
 
 
+def valid_json(text: str | Column) -> Column:
+    """``text`` if it is exactly one JSON value, else NULL.
+
+    Spark's JSON functions accept single quotes, or text after the value."""
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, _c(text))
+
+
 def geom_type(geom: str | Column) -> Column:
-    return F.get_json_object(_c(geom), "$.type")
+    return F.get_json_object(valid_json(geom), "$.type")
 
 
 def polygon_ring(geom: str | Column) -> Column:
     """First ring of a GeoJSON Polygon as ``array<array<double>>`` ([lon, lat]).
 
     NULL for invalid JSON, MultiPolygons and every other type."""
-    parsed = F.from_json(_c(geom), GEOM_SCHEMA)
+    parsed = F.from_json(valid_json(geom), GEOM_SCHEMA)
     return F.when(parsed["type"] == "Polygon", F.get(parsed["coordinates"], 0))
 
 
@@ -49,7 +57,7 @@ MULTI_SCHEMA = "struct<type:string,coordinates:array<array<array<array<double>>>
 
 def multipolygon_first_ring(geom: str | Column) -> Column:
     """First ring of the first polygon of a GeoJSON MultiPolygon; NULL otherwise."""
-    parsed = F.from_json(_c(geom), MULTI_SCHEMA)
+    parsed = F.from_json(valid_json(geom), MULTI_SCHEMA)
     return F.when(parsed["type"] == "MultiPolygon", F.get(F.get(parsed["coordinates"], 0), 0))
 
 
@@ -99,5 +107,5 @@ def coordinates_text(geom: str | Column) -> Column:
     has no coordinates."""
     # get_json_object re-serialises the member compactly with numbers in
     # shortest form; spacing the separators gives the bracketed list text.
-    raw = F.get_json_object(_c(geom), "$.coordinates")
+    raw = F.get_json_object(valid_json(geom), "$.coordinates")
     return F.regexp_replace(raw, ",", ", ")

@@ -5,10 +5,10 @@ when it is a plain decimal (optional minus, digits, optional fraction);
 NULL, '', 'nan', '12,5', '1e400' and any other text are missing.
 
 Means are computed from exact sums: each measure is also held as
-``decimal(38,12)`` (when its integer part has at most 16 digits, so sums cannot
-overflow) and a mean is that exact sum divided by the count. That keeps band edges exact
+``decimal(38,12)`` (when it fits without rounding and sums cannot overflow: at most
+16 digits before and 12 after the point) and a mean is that exact sum divided by the count. That keeps band edges exact
 (a mean of exactly 15 is band 1) and makes results independent of how rows
-are partitioned. Measures too large for the decimal fall back to doubles.
+are partitioned. If any measure of a group has more digits, its mean comes from doubles.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # The same, allowing outer spaces, capturing the decimal itself.
 _SPACED_DECIMAL = r"^ *(-?[0-9]+(\.[0-9]+)?) *\z"
 EXACT_TYPE = "decimal(38,12)"
-# Integer digits a measure may have to be summed exactly without overflow.
-_EXACT_INT_DIGITS = 16
+# Digits before and after the point that a measure may have to be summed exactly.
+_EXACT_INT_DIGITS, _EXACT_FRACTION_DIGITS = 16, 12
 
 # Congestion bands of a mean occupancy: [0,15) -> 0, [15,30) -> 1, [30,50) -> 2,
 # anything else (negative, >= 50, NULL, NaN) -> 3.
@@ -59,13 +59,6 @@ def measure(k: str | Column = "k") -> Column:
     return F.when(digits != "", digits.try_cast("double"))
 
 
-def measure_exact(k: str | Column = "k") -> Column:
-    """The measure as an exact decimal, NULL when missing or too large."""
-    digits = measure_digits(k)
-    int_digits = F.length(F.substring_index(F.regexp_replace(digits, "^-", ""), ".", 1))
-    return F.when((digits != "") & (int_digits <= _EXACT_INT_DIGITS), digits.try_cast(EXACT_TYPE))
-
-
 def cast_measure(df, k: str = "k", strict: bool = False):
     """Replace ``k`` by its measure as a double.
 
@@ -90,9 +83,11 @@ def with_measure(df, k: str = "k"):
     """Add the hidden measure columns used by :func:`mean_sums`."""
     digits = measure_digits(k)
     int_digits = F.length(F.substring_index(F.regexp_replace(digits, "^-", ""), ".", 1))
+    point = F.instr(digits, ".")
+    fits = (int_digits <= _EXACT_INT_DIGITS) & ((point == 0) | (F.length(digits) - point <= _EXACT_FRACTION_DIGITS))
     return df.withColumns({
         MEASURE: F.when(digits != "", digits.try_cast("double")),
-        MEASURE_EXACT: F.when((digits != "") & (int_digits <= _EXACT_INT_DIGITS), digits.try_cast(EXACT_TYPE)),
+        MEASURE_EXACT: F.when((digits != "") & fits, digits.try_cast(EXACT_TYPE)),
     })
 
 
@@ -117,10 +112,6 @@ def mean_value() -> Column:
         F.col(N_EXACT) == n, exact).otherwise(F.col(SUM_DOUBLE) / n)
 
 
-def drop_sums(df):
-    return df.drop(SUM_EXACT, SUM_DOUBLE, N_MEASURES, N_EXACT)
-
-
 def risk_band(mean: str | Column) -> Column:
     """Band 0-3 of a mean occupancy; anything outside [0, 50) is 3."""
     m = _c(mean)

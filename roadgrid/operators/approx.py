@@ -46,8 +46,11 @@ def approx_heavy_sensors(readings: DataFrame, min_share: float = 0.01, slack: fl
 
     A frequent-items pass (support ``min_share - slack``) yields a bounded
     candidate set containing every heavy sensor; only the candidates are then
-    counted, so no per-sensor count table is shuffled."""
-    support = max(min_share - slack, 1e-4)
+    counted, so no per-sensor count table is shuffled. The pass cannot search
+    for shares under 0.0001, so ``min_share`` must exceed that by ``slack``."""
+    support = min_share - slack
+    if support < 1e-4:
+        raise ValueError(f"min_share - slack must be at least 0.0001, not {support}")
     found = readings.stat.freqItems(["iu_ac"], support).first()
     candidates = [c for c in (found[0] if found else []) if c is not None]
     total = readings.count()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadgrid.functions.geo import coordinates_text, multipolygon_first_ring, parse_point
+from roadgrid.functions.geo import coordinates_text, multipolygon_first_ring, parse_point, valid_json
 from roadgrid.functions.measure import N_MEASURES, mean_sums, mean_value, measure, with_measure
 from roadgrid.functions.time import hour_instant
 from roadgrid.operators.sizing import broadcast_if_small
@@ -24,7 +24,7 @@ def publish_zones(zones: DataFrame) -> DataFrame:
 def zone_geometry_audit(zones: DataFrame) -> DataFrame:
     """Per zone row: JSON type, rings, first-ring points and closure, holes,
     repeated ids and whether the row can place sensors."""
-    v = F.try_parse_json("geom")
+    v = F.try_parse_json(valid_json("geom"))
     gtype = F.try_variant_get(v, "$.type", "string")
     poly = F.when(gtype == "Polygon", F.try_variant_get(v, "$.coordinates", _POLY))
     multi = F.when(gtype == "MultiPolygon", F.try_variant_get(v, "$.coordinates", _MULTI))

@@ -13,7 +13,7 @@ from roadgrid.operators.spatial import build_zone_lookup
 from roadgrid.plans.context import TrafficData
 from roadgrid.session import materialize, work_dir
 from roadgrid.sources import payloads, stores
-from roadgrid.sources.sinks import write_partitioned
+from roadgrid.sources.sinks import clear_partitions, write_partitioned
 from roadgrid.sources.tables import READINGS_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,8 @@ def parse_checked(exports: DataFrame, quarantine_root: str) -> DataFrame:
         raise MissingColumnsError(detail)
     rows, quarantine = payloads.parse_payloads(exports)
     write_partitioned(quarantine, quarantine_root, ("run_date",))
+    dates = [r["run_date"] for r in exports.select("run_date").distinct().collect()]
+    clear_partitions(quarantine, quarantine_root, "run_date", dates, lambda d: f"run_date={d}")
     return rows
 
 
@@ -111,7 +113,7 @@ def daily_ingest_run(spark: SparkSession, data_dir: str, run_date: str | None =
     parsed = parse_checked(day, f"{base}/quarantine")
     fetched = day.select("fetch_id", F.col("requested_at").alias("fetched_at"))
     rows = parsed.join(F.broadcast(fetched), "fetch_id").select(*READINGS_COLUMNS)
-    stores.write_clean(stamp_partitions(rows), f"{base}/clean")
+    stores.write_clean(stamp_partitions(rows), f"{base}/clean", [run_date])
     clean = stores.read_clean(spark, f"{base}/clean", [run_date])
     positions = data.readings.select("iu_ac", "geo_point_2d").unionByName(clean.select("iu_ac", "geo_point_2d"))
     lookup = materialize(build_zone_lookup(positions, data.zones))

@@ -22,8 +22,8 @@ def validate_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
     checked = ops.validate_readings(data.readings).withColumn(
         "outcome", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean"))
     out = out_dir or work_dir(spark, "validated")
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    stored = spark.read.parquet(f"{out}/outcome=quarantine")
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(out)
+    stored = spark.read.schema(checked.schema).parquet(out).where("outcome = 'quarantine'")
     return stored.select(*READINGS_COLUMNS, "reasons")
 
 

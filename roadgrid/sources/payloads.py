@@ -16,9 +16,8 @@ READING_FIELDS = ("iu_ac", "libelle", "t_1h", "q", "k", "etat_trafic", "etat_bar
 REQUIRED_FIELDS = ("iu_ac", "t_1h", "k", "geo_point_2d")
 PARSED_COLUMNS = ("fetch_id", "run_date", "line_no", *READING_FIELDS)
 
-# A semicolon followed by an even number of quotes up to the end of the line
-# lies outside any quoted field.
-_FIELD_SEPARATOR = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stand for a separator and for an escape while a line is split.
+_SEPARATOR, _ESCAPE = "\x1f", "\x1e"
 _BOM = "﻿"
 
 
@@ -45,7 +44,11 @@ def line_count(body: str | Column = "body") -> Column:
 def split_fields(line: str | Column) -> Column:
     """Fields of one CSV line: split at unquoted ';', quotes removed and ``""``
     unescaped; an empty unquoted field is NULL."""
-    raw = F.split(line, _FIELD_SEPARATOR)
+    # Between quotes lie every other part; only semicolons in the rest separate fields.
+    safe = F.replace(F.replace(line, F.lit(_ESCAPE), F.lit(_ESCAPE + "0")), F.lit(_SEPARATOR), F.lit(_ESCAPE + "1"))
+    parts = F.transform(F.split(safe, '"'), lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(";"), F.lit(_SEPARATOR))).otherwise(part))
+    raw = F.transform(F.split(F.array_join(parts, '"'), _SEPARATOR), lambda f: F.replace(
+        F.replace(f, F.lit(_ESCAPE + "1"), F.lit(_SEPARATOR)), F.lit(_ESCAPE + "0"), F.lit(_ESCAPE)))
 
     def unquote(f):
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

@@ -6,7 +6,10 @@ replaces only that day's partition and a rerun leaves the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadgrid.sources.tables import PARTITION_COLUMNS
 
@@ -46,9 +49,14 @@ def export_csv_partitioned(df: DataFrame, root: str, columns=("run_date",)) -> N
      .partitionBy(*columns).options(**CSV_EXPORT).csv(root))
 
 
-def read_partitioned(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """Read a partitioned Parquet store with partition values kept as text."""
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
+def clear_partitions(df: DataFrame, root: str, column: str, wanted: list[str], folder: Callable[[str], str],
+                     fmt: str = "parquet") -> None:
+    """Leave an empty partition for each of the ``wanted`` values of ``column`` without rows in ``df``.
+
+    A dynamic overwrite replaces only partitions that get rows, so those of an
+    earlier run would stay. ``folder`` names a value's partition under ``root``;
+    ``df`` has the columns stored inside a partition."""
+    present = {r[0] for r in df.where(F.col(column).isin(wanted)).select(column).distinct().collect()}
+    for value in sorted(set(wanted) - present):
+        (df.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+         .save(f"{root}/{folder(value)}"))

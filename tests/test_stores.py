@@ -44,8 +44,9 @@ def test_backfill_restarts_only_unfinished_dates_and_equals_daily_runs(spark, sc
     ran = backfill(spark, readings, lookup, zones, "2021-12-14", "2021-12-16", f"{base}/clean", f"{base}/export",
                    f"{base}/progress")
     assert ran == ["2021-12-14", "2021-12-16"]
+    # The 14th has no rows yet: it is tried again, the finished dates are not.
     assert backfill(spark, readings, lookup, zones, "2021-12-14", "2021-12-16", f"{base}/clean",
-                    f"{base}/export", f"{base}/progress") == []
+                    f"{base}/export", f"{base}/progress") == ["2021-12-14"]
     ran_all = backfill(spark, readings, lookup, zones, "2021-12-15", "2021-12-16", f"{base}/clean2",
                        f"{base}/export2", f"{base}/progress2")
     assert ran_all == ["2021-12-15", "2021-12-16"]
