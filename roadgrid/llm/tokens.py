@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept before the cache starts afresh, some 200 bytes each.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 _PUNCTUATION = ".,;:!?*#$%&|"
 #: Characters that Python takes for white space and tokenizers do not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
