@@ -42,7 +42,7 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def runs_of(data: np.ndarray, min_bytes: int = MIN_BYTES, gram: int = GRAM_BYTES) -> tuple[np.ndarray, ...]:
     """(smallest gram hash, hash of the run's text, first start, number of starts, whether the gram recurs in it)."""
     if len(data) < min_bytes:
-        return (np.zeros(0, np.int64),) * 5
+        return *(np.zeros(0, np.int64),) * 4, np.zeros(0, bool)
     sums = rolling.prefixes(rolling.BYTE_VALUES[data])
     grams = rolling.window_hashes(sums, gram)
     least = _sliding_min(grams, min_bytes - gram + 1)
@@ -173,10 +173,11 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for a, b, t in zip(batch["a"], batch["b"], batch["text"]):
-                least, content, start, count, inner = runs_of(np.frombuffer(t.encode("utf-8", "replace"), np.uint8), min_bytes)
-                if len(least):
-                    yield pd.DataFrame({"a": a, "b": b, "least": least, "content": content, "start": start, "count": count, "inner": inner})
+            found = [runs_of(np.frombuffer(t.encode("utf-8", "replace"), np.uint8), min_bytes) for t in batch["text"]]
+            sizes = [len(f[0]) for f in found]
+            columns = {n: np.concatenate(c) for n, c in zip(("least", "content", "start", "count", "inner"), zip(*found))} if found else {}
+            yield pd.DataFrame({"a": np.repeat(batch["a"].to_numpy(), sizes), "b": np.repeat(batch["b"].to_numpy(), sizes)} | columns,
+                               columns=["a", "b", "least", "content", "start", "count", "inner"])
 
     long = texts.where(F.octet_length("text") >= min_bytes)
     runs = stored(map_batches(long.select("key.a", "key.b", "text"), split,
