@@ -17,12 +17,15 @@ from roadgrid.llm.storage import stored
 
 #: A split may miss its median by this share of a shard's size.
 TOLERANCE = 0.0005
+#: And by this share where a nearer cut would part copies of a text.
+COPIES_TOLERANCE = 0.005
 #: Bins of a histogram; a bin that is too heavy gets a histogram of its own.
 BINS = 512
 #: Rows whose slots are numbered in one task.
 SLOT_ROWS = 50_000
 # A position holds the coordinate, then a hash of the text, then one of the id: copies are neighbours.
 COORDINATE_BITS, TEXT_BITS, ID_BITS = 24, 26, 12
+TEXT_WIDTH = 1 << ID_BITS
 
 
 def text_coordinate(value: Column) -> Column:
@@ -33,6 +36,11 @@ def text_coordinate(value: Column) -> Column:
 def _positions(rows: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
     """Scale every dimension to the same range and make positions that order all rows."""
     raw = stored(rows.select("*", *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(f"at_{d}") for d, c in dimensions.items()]), "metadata")
+    # Copies of a text whose metadata differ take the largest value, so that they stay neighbours.
+    uneven = raw.groupBy("size", "text_crc32").agg(*[f(f"at_{d}").alias(f"{n}_{d}") for d in dimensions for n, f in (("low", F.min), ("high", F.max))]) \
+        .where(" or ".join(f"low_{d} < high_{d}" for d in dimensions)).drop(*[f"low_{d}" for d in dimensions])
+    raw = raw.join(uneven, ["size", "text_crc32"], "left") \
+        .select("id", "size", "text_crc32", *[F.coalesce(f"high_{d}", f"at_{d}").alias(f"at_{d}") for d in dimensions])
     ends = raw.agg(*[f(f"at_{d}").alias(f"{n}_{d}") for d in dimensions for n, f in (("low", F.min), ("high", F.max))]).first()
     top = (1 << COORDINATE_BITS) - 1
     ties = F.shiftleft(F.pmod(F.xxhash64("text_crc32", "size"), F.lit(1 << TEXT_BITS)), ID_BITS) + F.pmod(F.xxhash64("id"), F.lit(1 << ID_BITS))
@@ -45,13 +53,19 @@ def _positions(rows: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
     return raw.select("id", "size", "text_crc32", F.lit(0).alias("shard"), *[position(d).alias(d) for d in dimensions])
 
 
-def _find_cuts(parts: DataFrame, wanted: dict[int, float], slack: float, spread: DataFrame) -> list[tuple[int, str, int]]:
+def _bin_width(low: int, high: int) -> int:
+    """Width of at most BINS bins; they don't part copies unless the range is a single text's."""
+    width = max(1, -(-(high - low) // BINS))
+    return width if high - low <= TEXT_WIDTH else -(-width // TEXT_WIDTH) * TEXT_WIDTH
+
+
+def _find_cuts(parts: DataFrame, wanted: dict[int, float], shard_bytes: float, spread: DataFrame) -> list[tuple[int, str, int]]:
     """For each part, the dimension to split and the position at which the rows before it weigh ``wanted``."""
     spark = parts.sparkSession
-    ranges = {r["shard"]: (r["dimension"], r["low"], r["high"] + 1, 0) for r in spread.toLocalIterator() if r["shard"] in wanted}
+    ranges = {r["shard"]: (r["dimension"], r["low"] - r["low"] % TEXT_WIDTH, r["high"] + 1, 0) for r in spread.toLocalIterator() if r["shard"] in wanted}
     cuts = []
     while ranges:
-        rows = [(s, d, low, max(1, -(-(high - low) // BINS)), high, before, float(wanted[s])) for s, (d, low, high, before) in ranges.items()]
+        rows = [(s, d, low, _bin_width(low, high), high, before, float(wanted[s])) for s, (d, low, high, before) in ranges.items()]
         now = spark.createDataFrame(rows, "shard int, dimension string, low long, width long, high long, before long, wanted double")
         names = [c for c in parts.columns if c not in ("id", "size", "text_crc32", "shard")]
         at = F.coalesce(*[F.when(F.col("dimension") == d, F.col(d)) for d in names])
@@ -67,6 +81,7 @@ def _find_cuts(parts: DataFrame, wanted: dict[int, float], slack: float, spread:
             dimension = ranges[r["shard"]][0]
             start = r["low"] + r["b"]["bin"] * r["width"]
             short, over = r["wanted"] - (r["b"]["upto"] - r["b"]["weight"]), r["b"]["upto"] - r["wanted"]
+            slack = shard_bytes * (COPIES_TOLERANCE if r["width"] == TEXT_WIDTH else TOLERANCE)
             if min(short, over) > slack and r["width"] > 1:
                 following[r["shard"]] = (dimension, start, start + r["width"], r["b"]["upto"] - r["b"]["weight"])
             else:
@@ -81,9 +96,9 @@ def kd_tree_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int |
 
     A document's size is its text's UTF-8 bytes plus 1; a missing text counts
     as an empty one. ``dimensions`` names numeric columns to split by, missing
-    values counting as 0. Sizes of shards are equal but for TOLERANCE and single
-    large documents. Copies of a text stay together, provided the dimensions
-    depend on the text alone, unless they are too many to fit beside a median.
+    values counting as 0. Sizes of shards are equal but for the tolerances and single
+    large documents. Copies of a text stay together, also where their metadata
+    differ, unless they are too many to fit beside a median.
     Slots number a shard's rows from 0 without a gap. Every row is placed,
     repeated ones too; an empty table gives no rows."""
     dimensions = {f"dimension_{i}": c for i, c in enumerate(dimensions.values())}
@@ -102,7 +117,7 @@ def kd_tree_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int |
         spread = stored(spread, "spread")
         weights = {r["shard"]: r["weight"] for r in spread.select("shard", "weight").toLocalIterator()}
         wanted = {s: weights[s] * (n // 2) / n for s, n in leaves.items() if n > 1 and s in weights}
-        cuts = _find_cuts(parts, wanted, TOLERANCE * (total or 0) / shards, spread)
+        cuts = _find_cuts(parts, wanted, (total or 0) / shards, spread)
         if cuts:
             table = parts.sparkSession.createDataFrame([(s, d, at, s + leaves[s] // 2) for s, d, at in cuts],
                                                        "shard int, dimension string, cut long, right int")

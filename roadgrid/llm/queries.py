@@ -40,9 +40,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in shards of equal size, by language and length.
-
-    Both depend on the text alone, so that copies of a text share a shard."""
+    """All documents in shards of equal size, by language and length."""
     docs = _table(spark, data_dir, "documents")
     dimensions = {"language": kd_shards.text_coordinate(F.col("lang")), "length": F.log1p(F.octet_length("text"))}
     return kd_shards.kd_tree_shards(docs, dimensions, shards=SHARDS) \
