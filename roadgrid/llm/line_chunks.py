@@ -21,13 +21,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def chunks_of(text: Column) -> Column:
-    """Array of (first, size, digest, passage) for a text's chunks, with lines counted from 1.
+    """Array of (first, size, digest) for a text's chunks, with lines counted from 1.
 
     A hash rolls over the hashes of each line and the one before it; a chunk ends
     where it is smaller than at the lines next to it. That makes three lines to a
-    chunk on average and two at least, except at the end of a text. The
-    passages, joined by line ends, are the text."""
-    def cut(lines: Column, hashes: Column, rolled: Column) -> Column:
+    chunk on average and two at least, except at the end of a text. Every line
+    is in one chunk."""
+    def cut(hashes: Column, rolled: Column) -> Column:
         def end(here: Column, i: Column) -> Column:
             least = (here < F.get(rolled, i - 1)) & (here <= F.coalesce(F.get(rolled, i + 1), here))
             return F.when(least | (i == F.size(rolled) - 1), i + 1)
@@ -35,31 +35,49 @@ def chunks_of(text: Column) -> Column:
         def chunk(ends: Column, last: Column, i: Column) -> Column:
             first = F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1
             size = last - first + 1
-            return F.struct(first.alias("first"), size.alias("size"), F.xxhash64(F.slice(hashes, first, size)).alias("digest"),
-                            F.array_join(F.slice(lines, first, size), "\n").alias("passage"))
+            return F.struct(first.alias("first"), size.alias("size"), F.xxhash64(F.slice(hashes, first, size)).alias("digest"))
 
         return _let(F.filter(F.transform(rolled, end), lambda e: e.isNotNull()),
                     lambda ends: F.transform(ends, lambda last, i: chunk(ends, last, i)))
 
-    def roll(lines: Column, hashes: Column) -> Column:
-        return _let(F.transform(hashes, lambda line, i: F.xxhash64(line, F.get(hashes, i - 1))), lambda rolled: cut(lines, hashes, rolled))
+    def roll(hashes: Column) -> Column:
+        return _let(F.transform(hashes, lambda line, i: F.xxhash64(line, F.get(hashes, i - 1))), lambda rolled: cut(hashes, rolled))
 
-    return _let(F.split(text, "\n"), lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: roll(lines, hashes)))
+    return _let(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line)), roll)
+
+
+def without_chunks(text: Column, gone: Column) -> Column:
+    """``text`` without the lines of the chunks in ``gone``, which are in the order of their lines."""
+    def between(lines: Column, chunks: Column, size: Column, i: Column) -> Column:
+        before = F.get(chunks, i - 1)
+        start = F.coalesce(before["first"] + before["size"], F.lit(1))
+        return F.slice(lines, start, F.coalesce(F.get(chunks, i)["first"], size + 1) - start)
+
+    return _let(F.split(text, "\n"), lambda lines: _let(gone, lambda chunks: F.array_join(F.flatten(
+        F.transform(F.sequence(F.lit(0), F.size(chunks)), lambda i: between(lines, chunks, F.size(lines), i))), "\n")))
 
 
 def repeated_chunks(texts: DataFrame) -> DataFrame:
-    """(row, firsts): for each text with repeated chunks, the first lines of those to remove.
+    """(row, marks): for each text, its chunks whose digest is found again, and whether they go.
+
+    The first of equal digests, by row and line, stays. Only digests and line
+    numbers are shuffled."""
+    chunks = stored(texts.select("row", F.explode(F.filter(chunks_of(F.col("text")), lambda c: c["size"] > 1)).alias("chunk"))
+                    .select("row", "chunk.*"), "chunks")
+    again = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("kept")).where("n > 1")
+    mark = F.struct("first", "size", "digest", (F.struct("row", "first") != F.col("kept")).alias("goes"))
+    return chunks.join(again, "digest").groupBy("row").agg(F.sort_array(F.collect_set(mark)).alias("marks"))
+
+
+def unlike_chunks(marked: DataFrame) -> DataFrame:
+    """(row, stays): first lines of marked chunks that no earlier chunk equals byte by byte, though a digest does."""
+    def passages(lines: Column) -> Column:
+        return F.transform("marks", lambda m: F.struct(m["first"].alias("first"), m["digest"].alias("digest"), m["goes"].alias("goes"),
+                                                       F.array_join(F.slice(lines, m["first"], m["size"]), "\n").alias("passage")))
 
-    Digests find the candidates; the chunks' own bytes decide. Of equal chunks
-    the one in the smallest row, and there the first, stays."""
-    several = F.filter(chunks_of(F.col("text")), lambda c: c["size"] > 1)
-    chunks = texts.select("row", F.explode(several).alias("chunk")).select("row", "chunk.first", "chunk.digest", "chunk.passage")
-    again = chunks.groupBy("digest").count().where("count > 1").select("digest")
-    passages = stored(chunks.join(again, "digest"), "passages")
-    kept = passages.groupBy("digest", "passage").agg(F.min(F.struct("row", "first")).alias("kept"))
-    return passages.join(kept, ["digest", "passage"]) \
-        .where((F.col("row") != F.col("kept.row")) | (F.col("first") != F.col("kept.first"))) \
-        .groupBy("row").agg(F.collect_set("first").alias("firsts"))
+    return marked.where(F.col("marks").isNotNull()).select("row", F.explode(_let(F.split("text", "\n"), passages)).alias("m")) \
+        .groupBy("m.digest", "m.passage").agg(F.min(F.struct("row", "m.first", "m.goes")).alias("kept")) \
+        .where("kept.goes").groupBy("kept.row").agg(F.collect_set("kept.first").alias("stays"))
 
 
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -70,16 +88,16 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
     Missing and empty texts are left alone. Rows that are equal in id and text
     are one document: they keep and lose the same lines.
 
-    Text is compared in groups of equal chunks, combined before the shuffle; a
-    passage that a third of all documents share is one group that Spark splits
-    when it joins."""
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
-    texts = docs.where(F.instr(F.col(text_col), "\n") > 0).select(key.alias("row"), F.col(text_col).alias("text"))
-    found = stored(repeated_chunks(texts).select(F.col("row.id").alias("_id"), F.col("row.digest").alias("_digest"), "firsts"), "repeats")
-
-    inner = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_digest"),
-                        F.col(text_col).alias("text")).join(found, ["_id", "_digest"], "left")
-    left = F.filter(chunks_of(F.col("text")), lambda c: ~F.array_contains("firsts", c["first"]))
-    text = F.when(F.col("firsts").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda c: c["passage"]), "\n"))
-    return inner.select("doc", text.alias("text")) \
-        .select(*[F.col("text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
+    Digests find the candidates and the chunks' own bytes decide. Texts are
+    shuffled once, to meet their marks, by a merge join at any size. A passage
+    that a third of all documents share is combined before the shuffle."""
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest")).alias("row")
+    marks = repeated_chunks(docs.where(F.instr(F.col(text_col), "\n") > 0).select(row, F.col(text_col).alias("text")))
+    marked = stored(docs.select(F.struct("*").alias("doc"), row).join(marks.hint("merge"), "row", "left"), "marked")
+    text = F.col("doc")[text_col]
+    unlike = stored(unlike_chunks(marked.select("row", "marks", text.alias("text"))), "unlike")
+
+    gone = F.filter("marks", lambda m: m["goes"] & ~F.coalesce(F.array_contains("stays", m["first"]), F.lit(False)))
+    left = F.when(F.exists("marks", lambda m: m["goes"]), without_chunks(text, gone)).otherwise(text)
+    return marked.join(unlike, "row", "left") \
+        .select(*[left.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])

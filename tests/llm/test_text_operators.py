@@ -177,6 +177,22 @@ def test_repeated_passages_go_once(spark, nothing):
     assert line_chunks.remove_repeated_passages(nothing).collect() == []
 
 
+def test_unlike_chunks_with_one_digest_both_stay(spark):
+    """The digest 7 stands for two passages here, as if their hashes had met."""
+    rows = [((1, 0), "a\nb\nc", [(1, 2, 7, False)]), ((2, 0), "x\na\nb", [(2, 2, 7, True)]), ((3, 0), "y\nz", [(1, 2, 7, True)]),
+            ((4, 0), "y\nz", [(1, 2, 7, True)]), ((5, 0), "no marks", None)]
+    marked = spark.createDataFrame(rows, "row struct<id: long, digest: long>, text string, "
+                                         "marks array<struct<first: int, size: int, digest: long, goes: boolean>>")
+    assert [(r["row"]["id"], r["stays"]) for r in line_chunks.unlike_chunks(marked).collect()] == [(3, [1])]
+
+
+def test_copies_with_unlike_metadata_share_a_shard(spark):
+    rows = [(i, f"text {i % 2000}", "en" if i % 3 else None) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = kd_shards.kd_tree_shards(docs, {"language": kd_shards.text_coordinate(F.col("lang"))}, shards=4)
+    assert {r["n"] for r in got.groupBy("text_crc32").agg(F.countDistinct("shard").alias("n")).collect()} == {1}
+
+
 def test_shards_are_even_and_slots_gapless(spark, docs, nothing):
     many = docs.where("length(text) < 3000 OR text IS NULL").withColumn("doc_id", F.explode(F.expr("sequence(doc_id, doc_id + 4000, 100)")))
     size = {"size": F.octet_length("text"), "n": F.col("n")}
