@@ -39,7 +39,7 @@ def _positions(rows: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
     # Copies of a text whose metadata differ take the largest value, so that they stay neighbours.
     uneven = raw.groupBy("size", "text_crc32").agg(*[f(f"at_{d}").alias(f"{n}_{d}") for d in dimensions for n, f in (("low", F.min), ("high", F.max))]) \
         .where(" or ".join(f"low_{d} < high_{d}" for d in dimensions)).drop(*[f"low_{d}" for d in dimensions])
-    raw = raw.join(uneven, ["size", "text_crc32"], "left") \
+    raw = raw.join(stored(uneven, "uneven"), ["size", "text_crc32"], "left") \
         .select("id", "size", "text_crc32", *[F.coalesce(f"high_{d}", f"at_{d}").alias(f"at_{d}") for d in dimensions])
     ends = raw.agg(*[f(f"at_{d}").alias(f"{n}_{d}") for d in dimensions for n, f in (("low", F.min), ("high", F.max))]).first()
     top = (1 << COORDINATE_BITS) - 1

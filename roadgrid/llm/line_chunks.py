@@ -61,12 +61,13 @@ def repeated_chunks(texts: DataFrame) -> DataFrame:
     """(row, marks): for each text, its chunks whose digest is found again, and whether they go.
 
     The first of equal digests, by row and line, stays. Only digests and line
-    numbers are shuffled."""
+    numbers are shuffled. The repeated digests are stored before they are joined,
+    as Spark splits a very frequent key only where the join itself shuffles."""
     chunks = stored(texts.select("row", F.explode(F.filter(chunks_of(F.col("text")), lambda c: c["size"] > 1)).alias("chunk"))
                     .select("row", "chunk.*"), "chunks")
     again = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("kept")).where("n > 1")
     mark = F.struct("first", "size", "digest", (F.struct("row", "first") != F.col("kept")).alias("goes"))
-    return chunks.join(again, "digest").groupBy("row").agg(F.sort_array(F.collect_set(mark)).alias("marks"))
+    return chunks.join(stored(again, "again"), "digest").groupBy("row").agg(F.sort_array(F.collect_set(mark)).alias("marks"))
 
 
 def unlike_chunks(marked: DataFrame) -> DataFrame:
