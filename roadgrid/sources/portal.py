@@ -5,6 +5,12 @@ parallel on the executors; the zone export is a single partition. Each row is
 one HTTP response (run date, URL, request time, status, body), ready to be
 landed unparsed and parsed with :mod:`roadgrid.sources.payloads`.
 
+A portal cuts a long export off without a word. With ``row_limit`` set to the
+portal's limit, a response that reaches it is thrown away and its time window
+fetched in two halves, down to single hours. A response that still reaches the
+limit, or that fails after ``attempts`` tries, fails the job: no day is stored
+in part.
+
 URLs are templates: ``{run_date}``, ``{start}`` and ``{end}`` are replaced by
 the run date and its day window (D-1 00:00 to D 00:00 UTC, ISO-8601).
 ``file://`` URLs read local or mounted files, which is how the fetch is
@@ -30,50 +36,60 @@ def portal_source():
     executors by value."""
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-    def day_window(run_date: str) -> tuple[str, str]:
-        end = datetime.combine(date.fromisoformat(run_date), datetime.min.time(), tzinfo=timezone.utc)
-        return (end - timedelta(days=1)).isoformat(), end.isoformat()
-
     class Request(InputPartition):
-        def __init__(self, fetch_id, run_date, url):
-            self.fetch_id, self.run_date, self.url = fetch_id, run_date, url
+        def __init__(self, run_date=None):
+            self.run_date = run_date
 
     class Reader(DataSourceReader):
         def __init__(self, options):
             self.options = options
 
         def partitions(self):
-            template = self.options["url"]
             first, last = self.options.get("start"), self.options.get("end")
             if not first:
-                return [Request(0, None, template)]
+                return [Request()]
             d0, d1 = date.fromisoformat(first), date.fromisoformat(last or first)
-            out = []
-            for i in range((d1 - d0).days + 1):
-                day = (d0 + timedelta(days=i)).isoformat()
-                start, end = day_window(day)
-                url = template.format(run_date=day, start=start, end=end)
-                out.append(Request(int(day.replace("-", "")), day, url))
-            return out
+            return [Request((d0 + timedelta(days=i)).isoformat()) for i in range((d1 - d0).days + 1)]
 
         def read(self, partition):
-            import urllib.error
+            if partition.run_date is None:
+                yield (0, None, *self.fetch(self.options["url"]))
+                return
+            end = datetime.combine(date.fromisoformat(partition.run_date), datetime.min.time(), tzinfo=timezone.utc)
+            yield from self.fetch_window(partition.run_date, end - timedelta(days=1), 24)
+
+        def fetch_window(self, run_date, start, hours):
+            """The responses that together hold ``hours`` hours from ``start``, in order."""
+            template, limit = self.options["url"], int(self.options.get("row_limit", "0"))
+            url = template.format(run_date=run_date, start=start.isoformat(), end=(start + timedelta(hours=hours)).isoformat())
+            response = self.fetch(url)
+            n_rows = response[-1].rstrip("\r\n").count("\n")  # the header line has no row
+            if not limit or n_rows < limit:
+                yield (int(run_date.replace("-", "")) * 100 + start.hour, run_date, *response)
+            elif hours == 1 or "{start}" not in template or "{end}" not in template:
+                raise ValueError(f"{url} reaches the limit of {limit} rows and its time window can't be split")
+            else:
+                yield from self.fetch_window(run_date, start, hours // 2)
+                yield from self.fetch_window(run_date, start + timedelta(hours=hours // 2), hours - hours // 2)
+
+        def fetch(self, url):
+            """(url, requested_at, status, body) of a successful response."""
+            import time
             import urllib.request
 
-            requested_at = datetime.now(timezone.utc)
-            timeout = float(self.options.get("timeout", "60"))
-            try:
-                with urllib.request.urlopen(partition.url, timeout=timeout) as resp:
-                    status = getattr(resp, "status", None) or 200
-                    body = resp.read().decode("utf-8")
-            except urllib.error.HTTPError as err:
-                status, body = err.code, err.read().decode("utf-8", "replace")
-            except urllib.error.URLError as err:
-                if partition.url.startswith("file:") and isinstance(err.reason, FileNotFoundError):
-                    status, body = 404, ""
-                else:
-                    raise
-            yield (partition.fetch_id, partition.run_date, partition.url, requested_at, status, body)
+            attempts = int(self.options.get("attempts", "3"))
+            for attempt in range(1, attempts + 1):
+                requested_at = datetime.now(timezone.utc)
+                try:
+                    with urllib.request.urlopen(url, timeout=float(self.options.get("timeout", "60"))) as response:
+                        status = getattr(response, "status", None) or 200
+                        if status != 200:
+                            raise OSError(f"{url} answered with status {status}")
+                        return url, requested_at, status, response.read().decode("utf-8")
+                except OSError:  # covers URL, HTTP and connection errors
+                    if attempt == attempts or url.startswith("file:"):
+                        raise
+                    time.sleep(2 ** attempt)
 
     class PortalExport(DataSource):
         @classmethod
@@ -93,12 +109,17 @@ def _register(spark: SparkSession) -> None:
     spark.dataSource.register(portal_source())
 
 
-def readings_source(spark: SparkSession, url: str, start: str, end: str | None = None) -> DataFrame:
-    """One response per run date from ``start`` to ``end`` (inclusive), fetched
-    in parallel, one input partition per day."""
+def readings_source(spark: SparkSession, url: str, start: str, end: str | None = None,
+                    row_limit: int | None = None) -> DataFrame:
+    """Responses for the run dates from ``start`` to ``end`` (inclusive), fetched
+    in parallel, one input partition per day.
+
+    A day is one response, or several if it reaches ``row_limit``, the number of
+    rows at which the portal cuts an export off. For that, ``url`` has to select
+    rows from ``{start}`` up to, but not including, ``{end}``."""
     _register(spark)
     return (spark.read.format(SOURCE_NAME).option("url", url).option("start", start)
-            .option("end", end or start).load())
+            .option("end", end or start).option("row_limit", row_limit or 0).load())
 
 
 def zones_source(spark: SparkSession, url: str) -> DataFrame:

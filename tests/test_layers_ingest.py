@@ -1,6 +1,6 @@
 import json
 import os
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -93,10 +93,33 @@ def test_portal_source_fetches_one_partition_per_day(spark, scratch):
     for day in ("2021-12-14", "2021-12-15"):
         with open(f"{scratch}/{day}.csv", "w", encoding="utf-8") as fh:
             fh.write(BODY)
-    df = portal.readings_source(spark, f"file://{scratch}/{{run_date}}.csv", "2021-12-14", "2021-12-16")
-    assert df.rdd.getNumPartitions() == 3
+    url = f"file://{scratch}/{{run_date}}.csv"
+    df = portal.readings_source(spark, url, "2021-12-14", "2021-12-15")
+    assert df.rdd.getNumPartitions() == 2
     got = {r["run_date"]: (r["http_status"], r["body"]) for r in df.collect()}
-    assert got == {"2021-12-14": (200, BODY), "2021-12-15": (200, BODY), "2021-12-16": (404, "")}
+    assert got == {"2021-12-14": (200, BODY), "2021-12-15": (200, BODY)}
+    with pytest.raises(Exception, match="2021-12-16.csv"):
+        portal.readings_source(spark, url, "2021-12-14", "2021-12-16").collect()
+    with pytest.raises(Exception, match="zones.csv"):
+        portal.zones_source(spark, f"file://{scratch}/zones.csv").collect()
+
+
+def test_portal_source_splits_a_day_that_reaches_the_row_limit(spark, scratch):
+    """A made-up portal that cuts every export off after four rows; 18 rows in the day."""
+    rows = [(hour, f"row {i}") for i, hour in enumerate([0, 0, 0, 1, 2, 5, 5, 6, 7, 11, 12, 13, 14, 17, 20, 21, 22, 23])]
+    midnight = datetime(2021, 12, 14, tzinfo=timezone.utc)
+    for first in range(24):
+        for last in range(first + 1, 25):
+            start, end = ((midnight + timedelta(hours=h)).isoformat() for h in (first, last))
+            lines = [text for hour, text in rows if first <= hour < last][:4]
+            with open(f"{scratch}/{start}_{end}.csv", "w", encoding="utf-8") as fh:
+                fh.write("\n".join(["header", *lines]) + "\n")
+    url = f"file://{scratch}/{{start}}_{{end}}.csv"
+    got = portal.readings_source(spark, url, "2021-12-15", row_limit=4).collect()
+    assert [line for r in got for line in r["body"].splitlines()[1:]] == [text for _, text in rows]
+    assert len({r["fetch_id"] for r in got}) == len(got) and {r["run_date"] for r in got} == {"2021-12-15"}
+    with pytest.raises(Exception, match="limit of 3 rows"):
+        portal.readings_source(spark, url, "2021-12-15", row_limit=3).collect()
 
 
 def test_zone_export_keeps_line_order(spark, scratch):
