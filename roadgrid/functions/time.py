@@ -39,6 +39,11 @@ def local_hour(t_1h: str | Column = "t_1h") -> Column:
     return F.substring(_c(t_1h), 12, 2).try_cast("int")
 
 
+def day_kind(date_text: str | Column) -> Column:
+    """``weekend`` for a Saturday or Sunday, else ``weekday``."""
+    return F.when(F.dayofweek(F.to_date(_c(date_text))).isin(1, 7), "weekend").otherwise("weekday")
+
+
 def hour_title(t_1h: str | Column = "t_1h", prefix: str = TITLE_PREFIX) -> Column:
     """Map title: prefix, then the hour with 'T' as a space, cut before '+'."""
     return F.concat(F.lit(prefix), F.substring_index(F.regexp_replace(_c(t_1h), "T", " "), "+", 1))

@@ -7,10 +7,14 @@ midnight reading is landed by two runs; partitions carry the run date.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgrid.functions.time import day_window, hour_instant, partition_parts, trailing_window
+from roadgrid.operators.sizing import join_dimension
+from roadgrid.session import materialize
 from roadgrid.sources.tables import READINGS_COLUMNS
 
 
@@ -29,12 +33,12 @@ def clean_rows(readings: DataFrame, first: str, last: str | None = None) -> Data
 def latest_fetch(readings: DataFrame) -> DataFrame:
     """Keep, per (iu_ac, t_1h), the rows of its latest fetch; exact repeats once.
 
-    One shuffle: the window partitions by (iu_ac, t_1h), which also satisfies
-    the distinct that follows. A pair with several rows in its latest fetch
-    keeps all of them."""
-    w = Window.partitionBy("iu_ac", "t_1h")
-    latest = readings.withColumn("_latest", F.max("fetched_at").over(w))
-    return latest.where(F.col("fetched_at") == F.col("_latest")).drop("_latest").distinct()
+    The latest fetches are found on the keys alone, combined in each task, and
+    joined back; so no task gets all rows of a sensor that reports many in an
+    hour. A pair with several rows in its latest fetch keeps all of them."""
+    key = ["iu_ac", "t_1h"]
+    latest = materialize(readings.groupBy(*key).agg(F.max("fetched_at").alias("fetched_at")))
+    return join_dimension(readings, latest, [*key, "fetched_at"], "left_semi", null_safe=tuple(key)).distinct()
 
 
 def in_window(df: DataFrame, start: Column, end: Column, closed: str = "both") -> DataFrame:
@@ -46,6 +50,26 @@ def in_window(df: DataFrame, start: Column, end: Column, closed: str = "both") -
     return df.where(instant.isNotNull() & (instant >= start) & upper)
 
 
+def readings_between(readings: DataFrame, start=None, end=None) -> DataFrame:
+    """Readings from ``start`` to ``end``, both included; by default the 24 hours up to the newest one.
+
+    The hours' text is compared with dates a day outside the period too, which
+    lets the Parquet scan skip what lies further away."""
+    instant = hour_instant("t_1h")
+    if end is None:
+        until = readings.agg(F.unix_micros(F.max(instant))).first()[0]
+    else:
+        until = readings.sparkSession.range(1).select(F.unix_micros(_instant(end))).first()[0]
+    if until is None:
+        return readings.where(F.lit(False))
+    since = until - 86_400_000_000 if start is None else \
+        readings.sparkSession.range(1).select(F.unix_micros(_instant(start))).first()[0]
+    epoch = datetime(1970, 1, 1)
+    first_date, after = ((epoch + timedelta(microseconds=t, days=d)).date().isoformat() for t, d in ((since, -1), (until, 2)))
+    near = readings.where((F.col("t_1h") >= first_date) & (F.col("t_1h") < after))
+    return in_window(near, F.timestamp_micros(F.lit(since)), F.timestamp_micros(F.lit(until)))
+
+
 def _instant(value) -> Column:
     """A timestamp column from a Column, a datetime or ISO-8601 text (an offset,
     when given, is honoured)."""

@@ -14,7 +14,7 @@ from roadgrid.functions.geo import POINT_SEPARATOR
 from roadgrid.functions.measure import (MEASURE, PLAIN_DECIMAL, is_plain_decimal, mean_sums, mean_value,
                                         measure_text, reading_band, with_measure, N_MEASURES)
 from roadgrid.functions.time import HOUR_PATTERN, hour_instant, local_hour
-from roadgrid.operators.sizing import broadcast_if_small
+from roadgrid.operators.sizing import broadcast_if_small, join_dimension
 from roadgrid.session import materialize
 from roadgrid.sources.tables import READINGS_COLUMNS
 
@@ -238,7 +238,7 @@ def refetch_corrections(readings: DataFrame) -> DataFrame:
 
     Two shuffles: distinct (key, fetch role, k) values, then one row per key
     with the number of k values seen in each role."""
-    bounds, _ = broadcast_if_small(_fetch_bounds(readings))
+    bounds, _ = broadcast_if_small(materialize(_fetch_bounds(readings)))
     role = (F.when(F.col("fetched_at") == F.col("_first"), "first")
             .when(F.col("fetched_at") == F.col("_last"), "last"))
     values = (readings.join(bounds, "run_date").withColumn("_role", role).where(F.col("_role").isNotNull())
@@ -258,17 +258,14 @@ def late_rows(readings: DataFrame) -> DataFrame:
     """Rows of a run date's last fetch whose (iu_ac, t_1h, geo_point_2d) is absent
     from its first fetch.
 
-    One shuffle: a window over (run_date, iu_ac, t_1h, geo_point_2d) tells each
-    last-fetch row whether its key was in the first fetch; the distinct that
-    follows reuses that partitioning."""
-    bounds, _ = broadcast_if_small(_fetch_bounds(readings))
-    tagged = readings.join(bounds, "run_date").where(
-        (F.col("fetched_at") == F.col("_first")) | (F.col("fetched_at") == F.col("_last")))
-    w = Window.partitionBy("run_date", "iu_ac", "t_1h", "geo_point_2d")
-    seen_first = F.max((F.col("fetched_at") == F.col("_first")).cast("int")).over(w)
-    return (tagged.withColumn("_seen_first", seen_first)
-            .where((F.col("fetched_at") == F.col("_last")) & (F.col("_seen_first") == 0))
-            .select(*READINGS_COLUMNS).distinct())
+    The keys of the first fetches are reduced to distinct ones, then removed from
+    the rows of the last fetches by an anti join that splits frequent keys."""
+    bounds, _ = broadcast_if_small(materialize(_fetch_bounds(readings)))
+    tagged = readings.join(bounds, "run_date").where(F.col("_first") != F.col("_last"))
+    key = ["run_date", "iu_ac", "t_1h", "geo_point_2d"]
+    first = materialize(tagged.where(F.col("fetched_at") == F.col("_first")).select(*key).distinct())
+    last = tagged.where(F.col("fetched_at") == F.col("_last")).select(*READINGS_COLUMNS)
+    return join_dimension(last, first, key, "left_anti", null_safe=("geo_point_2d",)).distinct()
 
 
 def _next_day(run_date: str = "run_date") -> F.Column:

@@ -1,17 +1,21 @@
 """Dimension joins: broadcast only behind a size check, salted shuffle beyond it.
 
-The row limit for broadcasting comes from the session setting
-``roadgrid.broadcast.maxRows`` (default 2,000,000), so a cluster can tune it
-and tests can force the shuffle path.
+A side is broadcast below both a row limit and a limit on its estimated bytes,
+the session settings ``roadgrid.broadcast.maxRows`` (default 2,000,000) and
+``roadgrid.broadcast.maxBytes`` (default 256 MB), so a cluster can tune them and
+tests can force the shuffle path.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 MAX_ROWS_CONF = "roadgrid.broadcast.maxRows"
+MAX_BYTES_CONF = "roadgrid.broadcast.maxBytes"
 # Salts per key on the shuffle path: one hot key is spread over this many tasks.
 JOIN_SALTS = 32
 
@@ -20,10 +24,22 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(MAX_ROWS_CONF, str(MAX_BROADCAST_ROWS)))
 
 
+def _value_bytes(name: str, kind: DataType) -> Column:
+    """Estimated bytes of a value: text by its length, nested values by their JSON text, others eight."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") + 8
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        return F.coalesce(F.octet_length(F.to_json(F.struct(name))), F.lit(0)).cast("bigint")
+    return F.lit(8).cast("bigint")
+
+
 def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (counting at most max_rows + 1)."""
+    """Whether ``df`` is within the row limit and the byte limit (one aggregate, combined in each task)."""
     limit = max_broadcast_rows(df) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    max_bytes = int(df.sparkSession.conf.get(MAX_BYTES_CONF, str(MAX_BROADCAST_BYTES)))
+    width = sum((_value_bytes(f.name, f.dataType) for f in df.schema), F.lit(0).cast("bigint"))
+    size = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("bytes")).first()
+    return size["n"] <= limit and (size["bytes"] or 0) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
@@ -41,21 +57,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, condition_on: list[str] | None = None,
-                   how: str = "left", null_safe: tuple[str, ...] = (), salts: int = JOIN_SALTS) -> DataFrame:
+                   how: str = "left", null_safe: tuple[str, ...] = (), salts: int = JOIN_SALTS,
+                   also: Column | None = None) -> DataFrame:
     """Join a large fact table to a dimension on the columns ``condition_on``.
 
     A dimension proven small is broadcast: no shuffle at all. Otherwise both
     sides are shuffled on the key plus a salt: each fact row takes a salt from
     a hash of its own values and every dimension row is repeated once per
     salt, so a key holding a large share of the facts is split over ``salts``
-    tasks instead of one. ``null_safe`` keys match NULL to NULL. The result
-    holds the fact columns followed by the dimension's other columns."""
+    tasks instead of one. ``null_safe`` keys match NULL to NULL; ``also`` is a further condition on
+    the columns of both sides. The result holds the fact columns followed by the
+    dimension's other columns (a semi or anti join: the fact columns only)."""
     keys = list(condition_on or [])
     other = [c for c in dim.columns if c not in keys]
     renamed = dim.select(*[F.col(k).alias(f"_d_{k}") for k in keys], *other)
 
     def condition() -> Column:
-        cond = F.lit(True)
+        cond = F.lit(True) if also is None else also
         for k in keys:
             left, right = F.col(k), F.col(f"_d_{k}")
             cond = cond & (left.eqNullSafe(right) if k in null_safe else left == right)

@@ -110,6 +110,14 @@ def distinct_positions(readings: DataFrame) -> DataFrame:
     return readings.select("iu_ac", "geo_point_2d").distinct()
 
 
+def extend_lookup(lookup: DataFrame, readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """A stored lookup and the positions of ``readings`` that it lacks; only those are placed."""
+    known = lookup.select(F.col("iu_ac").alias("_iu"), F.col("geo_point_2d").alias("_g"))
+    same = (F.col("iu_ac") == F.col("_iu")) & F.col("geo_point_2d").eqNullSafe(F.col("_g"))
+    new = distinct_positions(readings).join(known, same, "left_anti")
+    return lookup.select("iu_ac", "geo_point_2d", "c_qu").unionByName(build_zone_lookup(new, zones))
+
+
 def build_zone_lookup(readings: DataFrame, zones: DataFrame, cell_size: float | None = None) -> DataFrame:
     """The sensor lookup: one row per distinct sensor position with its zone."""
     return assign_zone(distinct_positions(readings), zones, cell_size=cell_size).select(

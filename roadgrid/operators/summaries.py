@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgrid.functions.measure import risk_band
-from roadgrid.functions.time import hour_instant, local_date, local_hour, week_start
+from roadgrid.functions.time import day_kind, hour_instant, local_date, local_hour, week_start
 from roadgrid.session import materialize
 
 REPORT_ORDER = ("t_1h", "c_qu", "c_ar", "geom")
@@ -134,9 +134,7 @@ def weekly_zone_trend(report: DataFrame) -> DataFrame:
 
 def zone_hour_of_day_profile(report: DataFrame) -> DataFrame:
     """Per (c_qu, weekday/weekend, local hour): mean of the hourly means over days."""
-    dow = F.dayofweek(F.to_date(local_date("t_1h")))
-    kind = F.when(dow.isin(1, 7), "weekend").otherwise("weekday")
-    out = (report.withColumns({"day_kind": kind, "hour": local_hour("t_1h")})
+    out = (report.withColumns({"day_kind": day_kind(local_date("t_1h")), "hour": local_hour("t_1h")})
            .groupBy("c_qu", "day_kind", "hour")
            .agg(F.avg("k").alias("k"), F.count(F.lit(1)).alias("n_days")))
     return out.withColumn("risk", risk_band("k"))

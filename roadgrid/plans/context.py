@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadgrid.operators.spatial import build_zone_lookup
+from roadgrid.operators.spatial import build_zone_lookup, extend_lookup
 from roadgrid.session import ensure_checkpoint_dir, materialize
 from roadgrid.sources.tables import read_table
 
@@ -37,6 +37,10 @@ class TrafficData:
     def exports(self) -> DataFrame:
         return self.table("exports")
 
+    @cached_property
+    def export_pages(self) -> DataFrame:
+        return self.table("export_pages")
+
     @cached_property
     def task_runs(self) -> DataFrame:
         return self.table("task_runs")
@@ -44,3 +48,11 @@ class TrafficData:
     @cached_property
     def lookup(self) -> DataFrame:
         return materialize(build_zone_lookup(self.readings, self.zones))
+
+    def lookup_for(self, rows: DataFrame, lookup_dir: str | None = None) -> DataFrame:
+        """The lookup that ``build_zone_lookup`` stored under ``lookup_dir``, with the
+        positions of ``rows`` that it lacks; all other readings stay unread.
+
+        Without a folder it covers all readings. Store it anew when the zones change."""
+        known = self.lookup if lookup_dir is None else self.spark.read.parquet(f"{lookup_dir}/lookup")
+        return materialize(extend_lookup(known, rows, self.zones))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from roadgrid.operators.daily import stamp_partitions
 from roadgrid.operators.enrich import enrich_readings
-from roadgrid.operators.spatial import build_zone_lookup
 from roadgrid.plans.context import TrafficData
-from roadgrid.session import materialize, work_dir
+from roadgrid.session import work_dir
 from roadgrid.sources import payloads, stores
 from roadgrid.sources.sinks import clear_partitions, write_partitioned
 from roadgrid.sources.tables import READINGS_COLUMNS
@@ -96,13 +95,13 @@ def _latest_good_run_date(exports: DataFrame) -> str | None:
 
 
 def daily_ingest_run(spark: SparkSession, data_dir: str, run_date: str | None = None,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, lookup_dir: str | None = None) -> DataFrame:
     """The scheduled run for one run date: land its responses, parse them
     (quarantining malformed lines), store the clean day, then enrich and export
     it. Fails, writing nothing, when the date has no good fetch.
 
-    The lookup covers the stored readings plus the new rows, so sensors first
-    seen today are placed. Each output is replaced only for this run date."""
+    The lookup (stored under ``lookup_dir``, or else built from the readings) is
+    extended by the new rows, so sensors first seen today are placed. Each output is replaced only for this run date."""
     data = TrafficData(spark, data_dir)
     run_date = run_date or _latest_good_run_date(data.exports)
     day = data.exports.where(F.col("run_date") == F.lit(run_date))
@@ -115,8 +114,6 @@ def daily_ingest_run(spark: SparkSession, data_dir: str, run_date: str | None =
     rows = parsed.join(F.broadcast(fetched), "fetch_id").select(*READINGS_COLUMNS)
     stores.write_clean(stamp_partitions(rows), f"{base}/clean", [run_date])
     clean = stores.read_clean(spark, f"{base}/clean", [run_date])
-    positions = data.readings.select("iu_ac", "geo_point_2d").unionByName(clean.select("iu_ac", "geo_point_2d"))
-    lookup = materialize(build_zone_lookup(positions, data.zones))
-    enriched = enrich_readings(clean, lookup, data.zones)
+    enriched = enrich_readings(clean, data.lookup_for(clean, lookup_dir), data.zones)
     stores.write_export(enriched, f"{base}/export")
     return enriched

@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgrid.functions.time import hour_instant
-from roadgrid.operators import layers, summaries
+from roadgrid.functions.measure import risk_colour
+from roadgrid.functions.time import hour_instant, hour_title
+from roadgrid.operators import layers, patterns, summaries
 from roadgrid.operators import report as ops
-from roadgrid.operators.daily import latest_fetch
+from roadgrid.operators.daily import latest_fetch, readings_between
 from roadgrid.operators.enrich import own_position_zone
+from roadgrid.operators.spatial import build_zone_lookup
 from roadgrid.plans.context import TrafficData
-from roadgrid.session import work_dir
+from roadgrid.session import materialize, work_dir
 
 
 def congestion_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +168,34 @@ def zone_hour_band_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_rank_stability(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Per zone and week, how often the zone was among the ``n`` most congested of its hour."""
     return summaries.zone_rank_stability(_report(spark, data_dir)[1], n)
+
+
+def last_day_report(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Congestion per hour and zone from the readings of one period alone, with map titles and colours.
+
+    ``start`` and ``end`` are ISO-8601 times with an offset, both included; by default the
+    24 hours up to the newest reading. Positions seen only outside the period don't count."""
+    data = TrafficData(spark, data_dir)
+    rows = readings_between(data.readings, start, end)
+    report = ops.zone_hourly_congestion(rows, materialize(build_zone_lookup(rows, data.zones)), data.zones)
+    return report.select("t_1h", hour_title("t_1h").alias("title"), "c_qu", "c_ar", "geom", "k", "risk", risk_colour("risk").alias("colour"))
+
+
+def district_peak_shift(spark: SparkSession, data_dir: str, min_hours: int = 12) -> DataFrame:
+    """Per district, how the busiest hour moves between weeks, weekdays and weekends."""
+    return patterns.district_peak_shift(_district(spark, data_dir), min_hours)
+
+
+def unusual_zone_hours(spark: SparkSession, data_dir: str, min_days: int = 5, min_score: float = 3.0) -> DataFrame:
+    """Hours in which a zone was far more congested than usual at that time of day."""
+    return patterns.unusual_zone_hours(congestion_report_dedup(spark, data_dir), min_days, min_score)
+
+
+def zone_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly occupancy of each zone: the last 24 hours forecast and measured, and the next 24 forecast."""
+    return patterns.zone_day_ahead_forecast(congestion_report_dedup(spark, data_dir))
+
+
+def sensor_critical_occupancy(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
+    """Per sensor, the occupancy at which its road carries the most vehicles."""
+    return patterns.sensor_critical_occupancy(latest_fetch(TrafficData(spark, data_dir).readings), min_rows)

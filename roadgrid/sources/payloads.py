@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 READING_FIELDS = ("iu_ac", "libelle", "t_1h", "q", "k", "etat_trafic", "etat_barre", "geo_point_2d")
 REQUIRED_FIELDS = ("iu_ac", "t_1h", "k", "geo_point_2d")
+FETCH = ("fetch_id", "run_date")
 PARSED_COLUMNS = ("fetch_id", "run_date", "line_no", *READING_FIELDS)
 
 # Stand for a separator and for an escape while a line is split.
@@ -58,14 +59,24 @@ def split_fields(line: str | Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def body_lines(copies: DataFrame) -> DataFrame:
-    """One row per line of each body: fetch_id, run_date, line_no (1 = header),
+def header_names() -> Column:
+    """Column names in the first line of ``body``."""
+    body = F.regexp_replace("body", "^" + _BOM, "")
+    return F.split(F.regexp_replace(F.substring_index(body, "\n", 1), "\r$", ""), ";")
+
+
+def missing_names() -> Column:
+    """Required columns that the first line of ``body`` doesn't name."""
+    return F.array_except(F.array(*[F.lit(c) for c in REQUIRED_FIELDS]), header_names())
+
+
+def body_lines(copies: DataFrame, keep: tuple[str, ...] = FETCH) -> DataFrame:
+    """One row per line of each body: the columns ``keep``, line_no (1 = header),
     the line without BOM or trailing CR, and the body's header names."""
     body = F.regexp_replace("body", "^" + _BOM, "")
-    header = F.split(F.regexp_replace(F.substring_index(body, "\n", 1), "\r$", ""), ";")
-    lines = copies.select("fetch_id", "run_date", header.alias("header"),
+    lines = copies.select(*keep, header_names().alias("header"),
                           F.posexplode(F.split(body, "\n")).alias("_pos", "_line"))
-    return lines.select("fetch_id", "run_date", (F.col("_pos") + 1).cast("int").alias("line_no"),
+    return lines.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"),
                         F.regexp_replace("_line", "\r$", "").alias("line"), "header")
 
 
@@ -78,22 +89,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "well_formed", F.size("fields") == F.size("header"))
 
 
-def map_fields(classified: DataFrame, fields=READING_FIELDS) -> DataFrame:
+def map_fields(classified: DataFrame, fields=READING_FIELDS, keep: tuple[str, ...] = FETCH) -> DataFrame:
     """Well-formed lines as text rows, values picked by header name."""
     def pick(name):
         idx = F.array_position(F.col("header"), name)
         return F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int"))).alias(name)
 
     return (classified.where("well_formed")
-            .select("fetch_id", "run_date", "line_no", *[pick(n) for n in fields]))
+            .select(*keep, "line_no", *[pick(n) for n in fields]))
 
 
 def missing_required(copies: DataFrame) -> DataFrame:
     """Bodies whose header lacks a required column, with the columns missing."""
-    body = F.regexp_replace("body", "^" + _BOM, "")
-    header = F.split(F.regexp_replace(F.substring_index(body, "\n", 1), "\r$", ""), ";")
-    required = F.array(*[F.lit(c) for c in REQUIRED_FIELDS])
-    return (copies.select("fetch_id", "run_date", F.array_except(required, header).alias("missing"))
+    return (copies.select("fetch_id", "run_date", missing_names().alias("missing"))
             .where(F.size("missing") > 0))
 
 

@@ -13,6 +13,7 @@ READINGS_COLUMNS = ("iu_ac", "libelle", "t_1h", "q", "k", "etat_trafic", "etat_b
                     "geo_point_2d", "run_date", "fetched_at")
 ZONES_COLUMNS = ("zone_ord", "c_qu", "l_qu", "c_ar", "geom_x_y", "geom")
 EXPORTS_COLUMNS = ("fetch_id", "run_date", "requested_at", "http_status", "body")
+EXPORT_PAGES_COLUMNS = ("fetch_id", "query_id", "run_date", "page_no", "page_size", "requested_at", "http_status", "body")
 TASK_RUNS_COLUMNS = ("dag_id", "task_id", "run_date", "try_number", "state", "start_ts",
                      "end_ts", "hostname")
 PARTITION_COLUMNS = ("year", "month", "day")
@@ -21,6 +22,7 @@ TABLE_COLUMNS = {
     "readings": READINGS_COLUMNS,
     "zones": ZONES_COLUMNS,
     "exports": EXPORTS_COLUMNS,
+    "export_pages": EXPORT_PAGES_COLUMNS,
     "task_runs": TASK_RUNS_COLUMNS,
 }
 
