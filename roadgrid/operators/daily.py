@@ -33,12 +33,15 @@ def clean_rows(readings: DataFrame, first: str, last: str | None = None) -> Data
 def latest_fetch(readings: DataFrame) -> DataFrame:
     """Keep, per (iu_ac, t_1h), the rows of its latest fetch; exact repeats once.
 
-    The latest fetches are found on the keys alone, combined in each task, and
-    joined back; so no task gets all rows of a sensor that reports many in an
-    hour. A pair with several rows in its latest fetch keeps all of them."""
+    Keys with several fetches are found on the keys alone, combined in each task, and
+    take out their outdated rows; so no task gets all rows of a sensor that reports
+    many in an hour. A pair with several rows in its latest fetch keeps all of them."""
     key = ["iu_ac", "t_1h"]
-    latest = materialize(readings.groupBy(*key).agg(F.max("fetched_at").alias("fetched_at")))
-    return join_dimension(readings, latest, [*key, "fetched_at"], "left_semi", null_safe=tuple(key)).distinct()
+    fetched = readings.where(F.col("fetched_at").isNotNull())
+    spans = fetched.groupBy(*key).agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_latest"))
+    refetched = materialize(spans.where(F.col("_first") < F.col("_latest")).drop("_first"))
+    outdated = F.col("fetched_at") < F.col("_latest")
+    return join_dimension(fetched, refetched, key, "left_anti", null_safe=tuple(key), also=outdated).distinct()
 
 
 def in_window(df: DataFrame, start: Column, end: Column, closed: str = "both") -> DataFrame:
