@@ -1,8 +1,8 @@
 """Removal of multi-line passages that occur more than once in a corpus.
 
-Lines are grouped into chunks whose ends depend on the lines around them only,
-so a passage is cut the same way wherever it stands and whatever precedes it.
-Everything here is built-in Spark functions.
+A chunk is a line and the next one, so chunks overlap and a repeated passage
+consists of repeated chunks from its first line to its last, whatever stands
+around it. Everything here is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -20,53 +20,53 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def chunks_of(text: Column) -> Column:
-    """Array of (first, size, digest) for a text's chunks, with lines counted from 1.
+def _lines(text: Column) -> Column:
+    """A text's lines; blank lines belong to the line before them."""
+    return F.split(text, "\n(?![ \t\r]*+\n)")
+
 
-    A hash rolls over the hashes of each line and the one before it; a chunk ends
-    where it is smaller than at the lines next to it. That makes three lines to a
-    chunk on average and two at least, except at the end of a text. Every line
-    is in one chunk."""
-    def cut(hashes: Column, rolled: Column) -> Column:
-        def end(here: Column, i: Column) -> Column:
-            least = (here < F.get(rolled, i - 1)) & (here <= F.coalesce(F.get(rolled, i + 1), here))
-            return F.when(least | (i == F.size(rolled) - 1), i + 1)
+def _bare(line: Column) -> Column:
+    """``line`` without white space and blank lines at its end, which don't count when lines are compared."""
+    return F.rtrim(line, F.lit(" \t\r\n"))
 
-        def chunk(ends: Column, last: Column, i: Column) -> Column:
-            first = F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1
-            size = last - first + 1
-            return F.struct(first.alias("first"), size.alias("size"), F.xxhash64(F.slice(hashes, first, size)).alias("digest"))
 
-        return _let(F.filter(F.transform(rolled, end), lambda e: e.isNotNull()),
-                    lambda ends: F.transform(ends, lambda last, i: chunk(ends, last, i)))
+def chunks_of(text: Column) -> Column:
+    """Array of (first, digest) for a text's chunks, with lines counted from 1.
+
+    Every line makes a chunk with the next one, unless one of them is blank."""
+    def pairs(hashes: Column) -> Column:
+        def pair(line: Column, i: Column) -> Column:
+            after = F.get(hashes, i + 1)
+            return F.when(line.isNotNull() & after.isNotNull(), F.struct((i + 1).alias("first"), F.xxhash64(line, after).alias("digest")))
 
-    def roll(hashes: Column) -> Column:
-        return _let(F.transform(hashes, lambda line, i: F.xxhash64(line, F.get(hashes, i - 1))), lambda rolled: cut(hashes, rolled))
+        return F.filter(F.transform(hashes, pair), lambda c: c.isNotNull())
 
-    return _let(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line)), roll)
+    bare = F.transform(_lines(text), _bare)
+    return _let(F.transform(bare, lambda line: F.when(line != "", F.xxhash64(line))), pairs)
 
 
 def without_chunks(text: Column, gone: Column) -> Column:
-    """``text`` without the lines of the chunks in ``gone``, which are in the order of their lines."""
+    """``text`` without the lines of the chunks in ``gone``, which are in the order of their lines and may overlap."""
     def between(lines: Column, chunks: Column, size: Column, i: Column) -> Column:
-        before = F.get(chunks, i - 1)
-        start = F.coalesce(before["first"] + before["size"], F.lit(1))
-        return F.slice(lines, start, F.coalesce(F.get(chunks, i)["first"], size + 1) - start)
+        start = F.coalesce(F.get(chunks, i - 1)["first"] + 2, F.lit(1))
+        return F.slice(lines, start, F.greatest(F.lit(0), F.coalesce(F.get(chunks, i)["first"], size + 1) - start))
 
-    return _let(F.split(text, "\n"), lambda lines: _let(gone, lambda chunks: F.array_join(F.flatten(
+    return _let(_lines(text), lambda lines: _let(gone, lambda chunks: F.array_join(F.flatten(
         F.transform(F.sequence(F.lit(0), F.size(chunks)), lambda i: between(lines, chunks, F.size(lines), i))), "\n")))
 
 
 def repeated_chunks(texts: DataFrame) -> DataFrame:
     """(row, marks): for each text, its chunks whose digest is found again, and whether they go.
 
-    The first of equal digests, by row and line, stays. Only digests and line
-    numbers are shuffled. The repeated digests are stored before they are joined,
-    as Spark splits a very frequent key only where the join itself shuffles."""
-    chunks = stored(texts.select("row", F.explode(F.filter(chunks_of(F.col("text")), lambda c: c["size"] > 1)).alias("chunk"))
+    The first of equal digests, by row and line, stays, and so does one that
+    shares a line with it. Only digests and line numbers are shuffled. The
+    repeated digests are stored before they are joined, as Spark splits a very
+    frequent key only where the join itself shuffles."""
+    chunks = stored(texts.select("row", F.explode(chunks_of(F.col("text"))).alias("chunk"))
                     .select("row", "chunk.*"), "chunks")
     again = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("kept")).where("n > 1")
-    mark = F.struct("first", "size", "digest", (F.struct("row", "first") != F.col("kept")).alias("goes"))
+    stays = F.col("row").eqNullSafe(F.col("kept.row")) & F.col("first").between(F.col("kept.first"), F.col("kept.first") + 1)
+    mark = F.struct("first", "digest", (~stays).alias("goes"))
     return chunks.join(stored(again, "again"), "digest").groupBy("row").agg(F.sort_array(F.collect_set(mark)).alias("marks"))
 
 
@@ -74,18 +74,20 @@ def unlike_chunks(marked: DataFrame) -> DataFrame:
     """(row, stays): first lines of marked chunks that no earlier chunk equals byte by byte, though a digest does."""
     def passages(lines: Column) -> Column:
         return F.transform("marks", lambda m: F.struct(m["first"].alias("first"), m["digest"].alias("digest"), m["goes"].alias("goes"),
-                                                       F.array_join(F.slice(lines, m["first"], m["size"]), "\n").alias("passage")))
+                                                       F.array_join(F.transform(F.slice(lines, m["first"], 2), _bare), "\n").alias("passage")))
 
-    return marked.where(F.col("marks").isNotNull()).select("row", F.explode(_let(F.split("text", "\n"), passages)).alias("m")) \
+    return marked.where(F.col("marks").isNotNull()).select("row", F.explode(_let(_lines(F.col("text")), passages)).alias("m")) \
         .groupBy("m.digest", "m.passage").agg(F.min(F.struct("row", "m.first", "m.goes")).alias("kept")) \
         .where("kept.goes").groupBy("kept.row").agg(F.collect_set("kept.first").alias("stays"))
 
 
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with the same columns and rows, and with repeated chunks of two or more lines taken out.
+    """``docs`` with the same columns and rows, and with repeated passages of two or more lines taken out.
 
-    One copy of each chunk stays, that of the smallest id. A text loses whole
-    lines with their line ends; texts without repeated chunks stay as they are.
+    A line goes if it and a line next to it also stand together earlier, in a
+    text of a smaller id or further up. A repeated line between other lines
+    stays. A text loses whole lines with their line ends and the blank lines
+    after them; texts without repeated passages stay as they are.
     Missing and empty texts are left alone. Rows that are equal in id and text
     are one document: they keep and lose the same lines.
 

@@ -177,6 +177,25 @@ def test_repeated_passages_go_once(spark, nothing):
     assert line_chunks.remove_repeated_passages(nothing).collect() == []
 
 
+def test_short_passages_between_other_lines_go_whole(spark):
+    """Invented lines: each passage of 2 to 5 lines stands in two texts, with other lines around it."""
+    rows, expected = [], {}
+    for k in range(40):
+        passage = [f"passage {k} line {i}" for i in range(2 + k % 4)]
+        for copy in (0, 1):
+            around = [f"text {k} {copy} line {i}" for i in range(4)]
+            rows.append((2 * k + copy, "\n".join([*around[:2], *passage, *around[2:]])))
+            expected[2 * k + copy] = "\n".join(around) if copy else rows[-1][1]
+    assert dict(line_chunks.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == expected
+
+
+def test_single_lines_blank_lines_and_overlapping_copies(spark):
+    texts = {1: ("one\n\ntwo\nthree", "one\n\ntwo\nthree"), 2: ("a\none\n\nb\n", "a\none\n\nb\n"), 3: ("c\n\none\ntwo \n\n\nd\n", "c\n\nd\n"),
+             4: ("x\nx\nx\nx\nx", "x\nx"), 5: ("y\ny\ny", "y\ny\ny"), 6: ("one\ntwo", ""), None: ("n\nm\nn\nm", "n\nm")}
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in texts.items()], "doc_id long, text string")
+    assert dict(line_chunks.remove_repeated_passages(docs).collect()) == {i: left for i, (_, left) in texts.items()}
+
+
 def test_unlike_chunks_with_one_digest_both_stay(spark):
     """The digest 7 stands for two passages here, as if their hashes had met."""
     rows = [((1, 0), "a\nb\nc", [(1, 2, 7, False)]), ((2, 0), "x\na\nb", [(2, 2, 7, True)]), ((3, 0), "y\nz", [(1, 2, 7, True)]),
