@@ -72,12 +72,17 @@ def missing_names() -> Column:
 
 def body_lines(copies: DataFrame, keep: tuple[str, ...] = FETCH) -> DataFrame:
     """One row per line of each body: the columns ``keep``, line_no (1 = header),
-    the line without BOM or trailing CR, and the body's header names."""
+    the line without BOM or trailing CR, and the body's header names.
+
+    Each line brings its header line along; were the names taken from ``body``,
+    Spark would keep a copy of the whole body with every line."""
+    def with_header(lines: Column) -> Column:
+        return F.transform(lines, lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("line"), F.get(lines, 0).alias("header")))
+
     body = F.regexp_replace("body", "^" + _BOM, "")
-    lines = copies.select(*keep, header_names().alias("header"),
-                          F.posexplode(F.split(body, "\n")).alias("_pos", "_line"))
-    return lines.select(*keep, (F.col("_pos") + 1).cast("int").alias("line_no"),
-                        F.regexp_replace("_line", "\r$", "").alias("line"), "header")
+    lines = copies.select(*keep, F.explode(F.get(F.transform(F.array(F.split(body, "\n")), with_header), 0)).alias("_l"))
+    return lines.select(*keep, "_l.line_no", F.regexp_replace("_l.line", "\r$", "").alias("line"),
+                        F.split(F.regexp_replace("_l.header", "\r$", ""), ";").alias("header"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

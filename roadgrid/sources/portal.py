@@ -9,7 +9,8 @@ A portal cuts a long export off without a word. With ``row_limit`` set to the
 portal's limit, a response that reaches it is thrown away and its time window
 fetched in two halves, down to single hours. A response that still reaches the
 limit, or that fails after ``attempts`` tries, fails the job: no day is stored
-in part.
+in part. Where the portal gives a day out in pages instead, the URL has
+``{page}``, and a day's pages are fetched up to the first one without rows.
 
 URLs are templates: ``{run_date}``, ``{start}`` and ``{end}`` are replaced by
 the run date and its day window (D-1 00:00 to D 00:00 UTC, ISO-8601).
@@ -19,6 +20,7 @@ exercised without a network.
 
 from __future__ import annotations
 
+import itertools
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +58,19 @@ def portal_source():
                 yield (0, None, *self.fetch(self.options["url"]))
                 return
             end = datetime.combine(date.fromisoformat(partition.run_date), datetime.min.time(), tzinfo=timezone.utc)
-            yield from self.fetch_window(partition.run_date, end - timedelta(days=1), 24)
+            if "{page}" in self.options["url"]:
+                yield from self.fetch_pages(partition.run_date, end - timedelta(days=1), end)
+            else:
+                yield from self.fetch_window(partition.run_date, end - timedelta(days=1), 24)
+
+        def fetch_pages(self, run_date, start, end):
+            """The responses for the pages 0, 1, 2 and so on, up to and including the first one without rows."""
+            for page in itertools.count():
+                url = self.options["url"].format(run_date=run_date, start=start.isoformat(), end=end.isoformat(), page=page)
+                response = self.fetch(url)
+                yield (int(run_date.replace("-", "")) * 1_000_000 + page, run_date, *response)
+                if "\n" not in response[-1].rstrip("\r\n"):
+                    return
 
         def fetch_window(self, run_date, start, hours):
             """The responses that together hold ``hours`` hours from ``start``, in order."""
@@ -116,7 +130,8 @@ def readings_source(spark: SparkSession, url: str, start: str, end: str | None =
 
     A day is one response, or several if it reaches ``row_limit``, the number of
     rows at which the portal cuts an export off. For that, ``url`` has to select
-    rows from ``{start}`` up to, but not including, ``{end}``."""
+    rows from ``{start}`` up to, but not including, ``{end}``. With ``{page}`` in
+    ``url``, a day is one response for each of its pages."""
     _register(spark)
     return (spark.read.format(SOURCE_NAME).option("url", url).option("start", start)
             .option("end", end or start).option("row_limit", row_limit or 0).load())

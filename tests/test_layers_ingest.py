@@ -104,6 +104,18 @@ def test_portal_source_fetches_one_partition_per_day(spark, scratch):
         portal.zones_source(spark, f"file://{scratch}/zones.csv").collect()
 
 
+def test_portal_source_fetches_all_pages_of_a_day(spark, scratch):
+    for name, rows in (("14-0", "1\n2\n"), ("14-1", "3"), ("14-2", ""), ("15-0", ""), ("16-0", "4\n")):
+        with open(f"{scratch}/2021-12-{name}.csv", "w") as fh:
+            fh.write("iu_ac\n" + rows)
+    url = f"file://{scratch}/{{run_date}}-{{page}}.csv"
+    got = portal.readings_source(spark, url, "2021-12-14", "2021-12-15").collect()
+    assert sorted((r["fetch_id"], r["body"]) for r in got) == [
+        (20211214000000, "iu_ac\n1\n2\n"), (20211214000001, "iu_ac\n3"), (20211214000002, "iu_ac\n"), (20211215000000, "iu_ac\n")]
+    with pytest.raises(Exception):  # page 1 is missing
+        portal.readings_source(spark, url, "2021-12-16").collect()
+
+
 def test_portal_source_splits_a_day_that_reaches_the_row_limit(spark, scratch):
     """A made-up portal that cuts every export off after four rows; 18 rows in the day."""
     rows = [(hour, f"row {i}") for i, hour in enumerate([0, 0, 0, 1, 2, 5, 5, 6, 7, 11, 12, 13, 14, 17, 20, 21, 22, 23])]
