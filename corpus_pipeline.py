@@ -29,9 +29,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    Documents without an id come after all others: they are told apart by a hash
+    of their text, from 2^62 on, and equal ones are one document."""
+    from_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn("document_key", F.coalesce("doc_id", from_text))
+    kept = simhash.near_duplicates(keyed, "document_key").where("document_key = component_id").select("document_key").distinct()
+    left = keyed.join(kept, "document_key", "left_semi").select(docs.columns)
+    return left.where("doc_id IS NOT NULL").unionByName(left.where("doc_id IS NULL").dropDuplicates(["text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

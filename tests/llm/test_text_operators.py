@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadgrid.llm import (decontamination, html_text, kd_shards, language, line_chunks, packing, queries, repetition, simhash,
                           substrings, toxicity)
 from roadgrid.llm.components import connected_components
@@ -105,6 +106,14 @@ def test_near_duplicate_groups(docs, nothing, monkeypatch):
     assert simhash.near_duplicates(nothing).collect() == []
 
 
+def test_documents_without_an_id_stay_unless_near_duplicates(spark):
+    texts = [prose(i, 60) for i in range(50, 54)]
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (2, texts[3]), (3, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "unused").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 @pytest.mark.parametrize("crowd", [1000, 1])
 def test_close_fingerprints_are_connected(spark, distance, crowd):
