@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgrid.llm import (decontamination, html_text, kd_shards, language, line_chunks, packing, repetition, simhash,
+from roadgrid.llm import (decontamination, html_text, kd_shards, language, line_chunks, packing, ranked_search, repetition, simhash,
                           substrings, toxicity)
 
 SHARDS = 16
@@ -97,3 +97,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in windows of 2048 tokens, mixed evenly by source."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path()) \
         .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each test item best."""
+    index = ranked_search.index_documents(_table(spark, data_dir, "documents"))
+    return ranked_search.search(index, _table(spark, data_dir, "benchmark"))
