@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadgrid.session import work_dir
 
@@ -21,17 +21,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, rows: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
-                schema: str) -> DataFrame:
-    """``mapInPandas`` whose tasks can import this package from where the driver has it.
+def importable(spark: SparkSession) -> None:
+    """Let Python functions in tasks import this package from where the driver has it.
 
     That path is enough in local mode and on a shared file system; elsewhere
     ``--py-files`` brings the package to the executors."""
     package_root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    environment = df.sparkSession.sparkContext.environment
+    environment = spark.sparkContext.environment
     paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
     if package_root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([package_root, *paths])
+
+
+def map_batches(df: DataFrame, rows: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                schema: str) -> DataFrame:
+    """``mapInPandas`` whose tasks can import this package."""
+    importable(df.sparkSession)
     return df.mapInPandas(rows, schema)
 
 
