@@ -2,11 +2,12 @@
 same results as the broadcast paths."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadgrid.operators import approx, quality
 from roadgrid.operators.enrich import enrich_readings, own_position_zone
 from roadgrid.operators.report import district_hourly, zone_hourly_congestion
-from roadgrid.operators.sizing import MAX_ROWS_CONF
+from roadgrid.operators.sizing import MAX_ROWS_CONF, _with_parts, hot_keys, join_dimension
 from roadgrid.operators.spatial import build_zone_lookup
 from roadgrid.session import materialize
 from roadgrid.sources.tables import read_table
@@ -37,7 +38,7 @@ def test_enrichment_shuffle_path(spark, tables):
     readings, lookup, zones = tables
     a, b, df = _both(spark, lambda: enrich_readings(readings, lookup, zones))
     assert a == b
-    assert "_salt" in _plan(df)
+    assert "_part" in _plan(df)
 
 
 def test_own_position_shuffle_path(spark, tables):
@@ -61,32 +62,45 @@ def test_approx_shuffle_path(spark, tables):
 
 
 def test_duplicate_audit_equals_plain_grouping(spark, tables):
-    from pyspark.sql import functions as F
-
     readings = tables[0]
     plain = readings.groupBy(*readings.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
     assert sorted(map(repr, quality.duplicate_readings(readings).collect())) == sorted(map(repr, plain.collect()))
 
 
-def test_salted_join_spreads_a_hot_key(spark):
-    from pyspark.sql import functions as F
+@pytest.fixture()
+def no_broadcast(spark):
+    """Dimensions count as too large, and the shuffle's partitions stay as they are, so that a spread shows on small input."""
+    spark.conf.set(MAX_ROWS_CONF, "0")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset(MAX_ROWS_CONF)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
-    from roadgrid.operators.sizing import JOIN_SALTS, join_dimension
 
+def test_join_spreads_a_hot_key(spark, no_broadcast):
     # One made-up sensor holds every fact row.
     fact = spark.range(5000).select(F.lit("1001").alias("iu_ac"), F.col("id").cast("string").alias("t_1h"))
     dim = spark.createDataFrame([("1001", "7"), ("1001", "8")], "iu_ac string, c_qu string")
-    spark.conf.set(MAX_ROWS_CONF, "0")
-    # Keep the shuffle's partitions as they are, so the spread is visible on this tiny input.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = join_dimension(fact, dim, ["iu_ac"], "left")
-        per_task = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
-        total = joined.count()
-    finally:
-        spark.conf.unset(MAX_ROWS_CONF)
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert total == 10000
-    salts = fact.select(F.pmod(F.xxhash64(*fact.columns), F.lit(JOIN_SALTS)).alias("s")).distinct().count()
-    assert salts == JOIN_SALTS
-    assert len(per_task) > 1
+    joined = join_dimension(fact, dim, ["iu_ac"], "left")
+    per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(per_task) == 10000
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(per_task) < 5000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
+def test_only_hot_keys_of_a_large_dimension_are_copied(spark, no_broadcast, how):
+    # Made-up sensors, two of them and the missing one with a fifth of all rows each; the dimension is as large as the facts.
+    sensor = F.when(F.col("id") % 5 == 0, "hot").when(F.col("id") % 5 == 1, "warm").when(F.col("id") % 5 > 2, F.col("id").cast("string"))
+    fact = spark.range(6000).select(sensor.alias("iu_ac"), F.col("id").alias("row"))
+    dim = spark.range(2000, 8000).select(F.when(F.col("id") < 2003, "hot").when(F.col("id") > 2003, F.col("id").cast("string"))
+                                         .alias("iu_ac"), F.col("id").alias("zone"))
+    hot = {r["iu_ac"]: r["parts"] for r in hot_keys(fact, ["iu_ac"]).collect()}
+    assert set(hot) == {"hot", "warm", None} and all(12 <= n <= 14 for n in hot.values())
+
+    joined = join_dimension(fact, dim, ["iu_ac"], how, null_safe=("iu_ac",))
+    same = F.col("iu_ac").eqNullSafe(F.col("d"))
+    plain = fact.join(dim.select(F.col("iu_ac").alias("d"), "zone"), same, how).drop("d")
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, plain.collect()))
+    copies = sum(n - 1 for n in (hot["hot"],) * 3 + (hot[None],))
+    assert _with_parts(dim, ["iu_ac"], hot_keys(fact, ["iu_ac"]), ["iu_ac"]).agg(F.sum("_parts")).first()[0] == 6000 + copies
