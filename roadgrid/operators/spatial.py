@@ -4,22 +4,25 @@ Each position gets the first zone, in the zone table's line order, whose
 polygon contains it; otherwise NULL. Where zones overlap, line order decides,
 not the zone id.
 
-The join is grid-indexed: every usable zone is exploded into the grid cells
-its bounding box covers, and cells are grouped into one row holding the
-candidate zones in line order. A point falls in exactly one cell, so an
-equi-join on the cell gives each point a short candidate list and no pair is
-produced twice; the exact even-odd test then picks the first containing
-candidate. The cell table grows with the zones, not with the readings; it is
-broadcast only after its size is checked, and joined by shuffle otherwise.
+The join is indexed by a quadtree whose cells halve from depth to depth. A zone
+lies at the depth whose cells are just larger than the zone, in at most four
+cells, so small zones have small cells however large others are. A point falls
+in one cell of each depth; an equi-join for each depth in use gives it short
+candidate lists and no pair twice. The exact even-odd test finds the first
+containing candidate of each list, and the first of these by line order wins.
+The cell table grows with the zones, not with the readings; it is broadcast only
+after its size is checked, and joined by shuffle otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgrid.functions.geo import edges_contain, parse_point, polygon_ring, ring_bbox, ring_edges
-from roadgrid.operators.sizing import broadcast_if_small
+from roadgrid.operators.sizing import is_small
 
 # Cells per side of the median zone's bounding box when no cell size is given.
 CELLS_PER_ZONE_SIDE = 2
@@ -84,25 +87,38 @@ def assign_zone(points: DataFrame, zones: DataFrame, point_col: str = "geo_point
                            max_broadcast_cells)
 
 
+def quadtree_cell_size() -> Column:
+    """Side of the cells that hold a zone of ``prepared``: the power of two at or above its longer side.
+
+    A zone without any extent contains no point and gets NULL."""
+    b = F.col("bbox")
+    side = F.greatest(b["max_x"] - b["min_x"], b["max_y"] - b["min_y"])
+    return F.when(side > 0, F.pow(F.lit(2.0), F.ceil(F.log2(side))))
+
+
 def first_container(points: DataFrame, prepared: DataFrame, point_col: str = "geo_point_2d",
                     out_col: str = "c_qu", cell_size: float | None = None,
                     max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
     """Add ``out_col``: the ``c_qu`` of the first ring of ``prepared`` (see
-    :func:`zone_rings`), by ``zone_ord``, that contains each point."""
-    size = cell_size or default_cell_size(prepared)
-    grid, _ = broadcast_if_small(zone_grid(prepared, size), max_broadcast_cells)
+    :func:`zone_rings`), by ``zone_ord``, that contains each point.
+
+    With ``cell_size``, all zones lie in cells of that size instead of a quadtree's."""
+    sized = prepared.withColumn("cell_size", quadtree_cell_size() if cell_size is None else F.lit(float(cell_size)))
+    sizes = sorted(r[0] for r in sized.where("cell_size IS NOT NULL").select("cell_size").distinct().collect())
+    grids = [zone_grid(sized.where(F.col("cell_size") == size), size) for size in sizes]
+    small = not grids or is_small(reduce(DataFrame.unionByName, grids), max_broadcast_cells)
     pt = parse_point(point_col)
-    located = points.withColumns({
-        "_pt": pt,
-        "_cx": grid_cell(pt["lon"], size),
-        "_cy": grid_cell(pt["lat"], size),
-    })
-    joined = located.join(grid, (F.col("_cx") == F.col("cell_x")) & (F.col("_cy") == F.col("cell_y")),
-                          "left")
+    joined = points.withColumn("_pt", pt)
     lon, lat = F.col("_pt.lon"), F.col("_pt.lat")
-    first = F.get(F.filter("candidates", lambda z: edges_contain(z["edges"], lon, lat)), 0)
-    return (joined.withColumn(out_col, first["c_qu"])
-            .drop("_pt", "_cx", "_cy", "cell_x", "cell_y", "candidates"))
+    for depth, (size, grid) in enumerate(zip(sizes, grids)):
+        cells = grid.toDF("_cx", "_cy", "_candidates")
+        here = (grid_cell(lon, size) == F.col("_cx")) & (grid_cell(lat, size) == F.col("_cy"))
+        first = F.get(F.filter("_candidates", lambda z: edges_contain(z["edges"], lon, lat)), 0)
+        joined = joined.join(F.broadcast(cells) if small else cells, here, "left") \
+            .withColumn(f"_first_{depth}", F.struct(first["zone_ord"].alias("zone_ord"), first["c_qu"].alias("c_qu"))).drop("_cx", "_cy", "_candidates")
+    hits = [F.when(F.col(f"_first_{i}.zone_ord").isNotNull(), F.col(f"_first_{i}")) for i in range(len(sizes))]
+    found = F.array_min(F.array(*hits))["c_qu"] if hits else F.lit(None).cast("string")
+    return joined.withColumn(out_col, found).drop("_pt", *[f"_first_{i}" for i in range(len(sizes))])
 
 
 def distinct_positions(readings: DataFrame) -> DataFrame:
