@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from roadgrid.plans import approx, daily, geometry, ingest, portal_days, quality, reports, zones
+from roadgrid.plans import approx, daily, day_versions, geometry, ingest, kept_report, portal_days, quality, reports, zones
 from roadgrid.session import build_session
 
-MODULES = (reports, daily, ingest, portal_days, zones, quality, geometry, approx)
+MODULES = (reports, kept_report, daily, day_versions, ingest, portal_days, zones, quality, geometry, approx)
 
 
 def jobs() -> dict:
