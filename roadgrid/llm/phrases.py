@@ -19,12 +19,28 @@ from roadgrid.llm.storage import importable
 KEPT = 128
 
 
-def phrase_ends(text: str) -> np.ndarray:
+def _common_beginning(a: str, b: str) -> int:
+    """How many characters two texts have in common before they part."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def phrase_ends(text: str, like: str = "", like_ends: np.ndarray = np.zeros(0, np.int64)) -> np.ndarray:
     """Where the phrases of a text end. No phrase occurs twice; a known rest at the end makes none.
 
     A phrase's beginnings are phrases too, so its length is found by going up or
-    down from that of the phrase before."""
-    phrases, ends, start, end = {""}, [], 0, 1
+    down from that of the phrase before. Phrases depend only on what comes before
+    them: those of another text, ``like``, are taken over up to where the two part."""
+    ends = like_ends[:np.searchsorted(like_ends, _common_beginning(text, like), "right")].tolist()
+    phrases = {"", *(text[a:b] for a, b in zip([0, *ends], ends))}
+    start = ends[-1] if ends else 0
+    end = start + 1
     while start < len(text):
         if text[start:end] in phrases:
             end += 1
@@ -41,9 +57,8 @@ def phrase_ends(text: str) -> np.ndarray:
     return np.array(ends, np.int64)
 
 
-def phrase_hashes(text: str) -> np.ndarray:
+def phrase_hashes(text: str, ends: np.ndarray) -> np.ndarray:
     """The ``KEPT`` smallest 31-bit hashes of a text's phrases, ascending."""
-    ends = phrase_ends(text)
     if not len(ends):
         return np.zeros(0, np.int32)
     sums = prefixes(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1))
@@ -51,17 +66,26 @@ def phrase_hashes(text: str) -> np.ndarray:
     return np.unique(hashes)[:KEPT].astype(np.int32)
 
 
-def phrase_fingerprint(text: Column | str) -> Column:
-    """array<int>: fingerprint of each whole text; that of a missing or empty text is empty.
+def phrase_fingerprints(*texts: Column | str) -> Column:
+    """array<array<int>>: a fingerprint of each whole text; that of a missing or empty text is empty.
 
-    Depends on the text alone, so equal texts have equal fingerprints."""
+    Depends on the text alone, so equal texts have equal fingerprints. Versions of
+    one text are best given together, as a common beginning is then parsed once."""
     importable(SparkSession.active())
 
-    @F.pandas_udf("array<int>")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: phrase_hashes(t or ""))
+    @F.pandas_udf("array<array<int>>")
+    def fingerprints(rows: pd.Series) -> pd.Series:
+        def of(versions) -> list[np.ndarray]:
+            before, ends, out = "", np.zeros(0, np.int64), []
+            for text in versions:
+                ends = phrase_ends(text, before, ends)
+                out.append(phrase_hashes(text, ends))
+                before = text
+            return out
+
+        return rows.map(of)
 
-    return fingerprint(F.coalesce(text, F.lit("")))
+    return fingerprints(F.array(*[F.coalesce(t, F.lit("")) for t in texts]))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from roadgrid.llm.phrases import KEPT, likeness, phrase_ends, phrase_fingerprint
+from roadgrid.llm.phrases import KEPT, likeness, phrase_ends, phrase_fingerprints
 
 SCHEMA = "doc_id long, text string, fingerprint int"
 
@@ -35,8 +35,18 @@ def test_phrases_equal_a_plain_parse(texts):
         assert len(found) == len(set(found)) and set(found) == plain_phrases(text)
 
 
+def test_versions_of_a_text_share_the_parse_of_their_beginning(spark, texts):
+    for text in filter(None, texts):
+        for other in (text[:len(text) * 3 // 4] + "xyz" * 30, text + "!", text[1:], "", text):
+            assert phrase_ends(other, text, phrase_ends(text)).tolist() == phrase_ends(other).tolist()
+    pairs = spark.createDataFrame(list(zip(texts, texts[1:])), "a string, b string")
+    for r in pairs.select(phrase_fingerprints("a", "b").alias("both"), phrase_fingerprints("a")[0].alias("a"),
+                          phrase_fingerprints("b")[0].alias("b")).collect():
+        assert r["both"] == [r["a"], r["b"]]
+
+
 def test_likeness_is_close_to_the_share_of_common_phrases(spark, texts):
-    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], SCHEMA).withColumn("hashes", phrase_fingerprint("text"))
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], SCHEMA).withColumn("hashes", phrase_fingerprints("text")[0])
     prints = {r["doc_id"]: r["hashes"] for r in docs.collect()}
     assert prints[2] == prints[5] and prints[7] == prints[8] == [] and prints[11] != prints[12]
     assert all(h == sorted(set(h)) and len(h) == min(KEPT, len(plain_phrases(t))) for h, t in zip(prints.values(), texts))
