@@ -9,6 +9,7 @@ or class names as such go as well.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -31,6 +32,8 @@ DROPPED_NAMES = frozenset(
     "popup modal overlay sidebar menu navbar nav navigation breadcrumb breadcrumbs pagination footer comment comments "
     "disqus share sharing social related widget toolbar".split())
 MAIN_TAGS = frozenset({"article", "main"})
+#: Names that drop even an article: readers' comments are often articles of their own.
+DROPPED_ARTICLES = frozenset({"comment", "comments"})
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var wbr".split())
@@ -42,7 +45,6 @@ ENDS = {**{t: "p" for t in CONTENT | {"div", "section", "article", "main", "foot
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>|<[a-zA-Z/!?][^>]*\Z""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(hidden)\b""")
-_NAMES = re.compile(r"[^a-z0-9]+")
 
 
 @dataclass
@@ -66,7 +68,8 @@ def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
                 or name.lower() == "style" and re.search(r"display\s*:\s*none", value) \
                 or name.lower() == "role" and value in DROPPED_ROLES:
             return True
-        if name.lower() in ("class", "id") and not DROPPED_NAMES.isdisjoint(_NAMES.split(value)):
+        # Whole names only: "no-sidebar" says that there is none.
+        if name.lower() in ("class", "id") and not (DROPPED_ARTICLES if tag in MAIN_TAGS else DROPPED_NAMES).isdisjoint(value.split()):
             return True
     return False
 
@@ -77,12 +80,14 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     Forgives what browsers do: elements left open, stray end tags, markup cut off at the end."""
     elements = [Element("", 0, 0)]
     runs: list[tuple[int, str]] = []
-    open_ = [0]
+    open_, open_tags = [0], Counter({"": 1})
     at = 0
 
     def close(depth: int, end: int) -> None:
         while len(open_) > depth:
-            elements[open_.pop()].end = end
+            last = elements[open_.pop()]
+            last.end = end
+            open_tags[last.tag] -= 1
 
     while found := _MARKUP.search(html, at):
         if found.start() > at:
@@ -95,10 +100,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if tag not in INLINE:
             runs.append((open_[-1], " "))
         if slash:
-            for depth in range(len(open_) - 1, 0, -1):
-                if elements[open_[depth]].tag == tag:
-                    close(depth, at)
-                    break
+            if open_tags[tag]:  # a stray end tag ends nothing
+                close(next(d for d in range(len(open_) - 1, 0, -1) if elements[open_[d]].tag == tag), at)
             continue
         if group := ENDS.get(tag):
             for depth in range(len(open_) - 1, 0, -1):
@@ -115,6 +118,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         elements.append(Element(tag, open_[-1], found.start(), main=main,
                                 dropped=parent.dropped or _is_dropped(tag, attributes, parent.main)))
         open_.append(len(elements) - 1)
+        open_tags[tag] += 1
         if tag in ("script", "style", "textarea", "title"):
             end = re.compile(f"</{tag}", re.I).search(html, at)
             at = end.start() if end else len(html)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -312,6 +313,20 @@ def test_page_text_without_template(spark):
         + [(20, ""), (21, ""), (22, "1 < 2 < 3"), (23, "Head One two three"), (24, "cut"), (24, "cut")]
 
 
+@pytest.mark.parametrize("start", ['<article class="post no-sidebar">', '<main class="content has-sidebar">',
+                                   '<article class="post category-social">', '<div class="layout-no-sidebar">'])
+def test_class_names_that_only_mention_a_sidebar_keep_their_text(start):
+    tag = start[1:].split()[0]
+    page = f'<nav>Menu</nav>{start}<p>Text</p><div class="big ad">Buy</div></{tag}><div class="comments"><article>No</article></div>'
+    assert html_text.main_text(page) == "Text"
+
+
+def test_stray_end_tags_are_read_in_linear_time():
+    started = time.monotonic()
+    assert html_text.main_text("<div>" * 100_000 + "</b>" * 300_000 + "end") == "end"
+    assert time.monotonic() - started < 30
+
+
 def test_queries_return_a_row_for_each_document(spark, small_dir):
     n = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).count()
     for query in (queries.document_shards, queries.repetition_verdicts, queries.documents_without_repeated_passages,
