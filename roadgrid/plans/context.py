@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadgrid.operators.spatial import build_zone_lookup, extend_lookup
 from roadgrid.session import ensure_checkpoint_dir, materialize
+from roadgrid.sources.positions import POSITIONS_CONF, PositionStore
 from roadgrid.sources.tables import read_table
 
 
@@ -15,11 +16,14 @@ class TrafficData:
     """Lazily loaded tables of one data folder.
 
     The lookup is computed once per job and checkpointed: it is reused by
-    several joins and its size decides whether it is broadcast."""
+    several joins and its size decides whether it is broadcast. With a folder for
+    positions, given or named by the session setting ``roadgrid.positions.dir``,
+    it reads only run dates that the folder doesn't cover."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, positions_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.positions_dir = positions_dir or spark.conf.get(POSITIONS_CONF, None)
         ensure_checkpoint_dir(spark)
 
     def table(self, name: str) -> DataFrame:
@@ -47,7 +51,10 @@ class TrafficData:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        return materialize(build_zone_lookup(self.readings, self.zones))
+        seen = self.readings
+        if self.positions_dir:
+            seen = PositionStore(self.spark, self.positions_dir).positions(seen)
+        return materialize(build_zone_lookup(seen, self.zones))
 
     def lookup_for(self, rows: DataFrame, lookup_dir: str | None = None) -> DataFrame:
         """The lookup that ``build_zone_lookup`` stored under ``lookup_dir``, with the

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrid.operators.daily import stamp_partitions
@@ -12,7 +12,7 @@ from roadgrid.operators.enrich import enrich_readings
 from roadgrid.plans.context import TrafficData
 from roadgrid.session import work_dir
 from roadgrid.sources import payloads, stores
-from roadgrid.sources.sinks import clear_partitions, write_partitioned
+from roadgrid.sources.sinks import replace_partitions
 from roadgrid.sources.tables import READINGS_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -36,15 +36,12 @@ def no_good_fetch(exports: DataFrame) -> DataFrame:
 
 
 def land_raw(exports: DataFrame, root: str) -> tuple[DataFrame, list[str]]:
-    """Store the latest good copy of every distinct body, unparsed, partitioned
-    by run date; rerunning replaces only the run dates landed.
+    """Store the latest good copy of every distinct body, unparsed, as a text file
+    under its run date; rerunning replaces only the run dates landed.
 
     Returns the landed rows as stored and the run dates without a good fetch."""
-    copies = payloads.latest_good_copies(exports).withColumn("n_lines", payloads.line_count("body"))
-    write_partitioned(copies, root, ("run_date",))
-    landed = (exports.sparkSession.read.schema(
-        "fetch_id bigint, requested_at timestamp, body string, n_lines bigint, run_date string")
-        .option("basePath", root).parquet(root))
+    stores.write_raw(payloads.latest_good_copies(exports), root)
+    landed = stores.read_raw(exports.sparkSession, root)
     bad = no_good_fetch(exports).select("run_date").collect()
     return landed, sorted(r["run_date"] for r in bad)
 
@@ -64,16 +61,21 @@ def land_raw_payloads(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def parse_checked(exports: DataFrame, quarantine_root: str) -> DataFrame:
     """Parse the good bodies; fail on a header lacking required columns and
-    write malformed lines to ``quarantine_root``."""
-    missing = payloads.missing_required(payloads.latest_good_copies(exports)).collect()
-    if missing:
-        detail = "; ".join(f"fetch {r['fetch_id']} lacks {', '.join(r['missing'])}" for r in missing)
-        raise MissingColumnsError(detail)
-    rows, quarantine = payloads.parse_payloads(exports)
-    write_partitioned(quarantine, quarantine_root, ("run_date",))
-    dates = [r["run_date"] for r in exports.select("run_date").distinct().collect()]
-    clear_partitions(quarantine, quarantine_root, "run_date", dates, lambda d: f"run_date={d}")
-    return rows
+    write malformed lines to ``quarantine_root``.
+
+    Bodies are read and split once: their lines are stored before good and
+    malformed ones part, and headers are checked on the way."""
+    headers = Observation()
+    lacking = F.when(F.size(payloads.missing_names()) > 0, F.struct("fetch_id", payloads.missing_names().alias("missing")))
+    copies = payloads.latest_good_copies(exports).observe(headers, F.collect_set(lacking).alias("lacking"),
+                                                          F.collect_set("run_date").alias("run_dates"))
+    path = work_dir(exports.sparkSession, "lines")
+    payloads.parsed_lines(copies).write.parquet(path)
+    if missing := headers.get.get("lacking"):
+        raise MissingColumnsError("; ".join(f"fetch {r['fetch_id']} lacks {', '.join(r['missing'])}" for r in missing))
+    lines = exports.sparkSession.read.parquet(path)
+    replace_partitions(payloads.malformed_lines(lines), quarantine_root, headers.get.get("run_dates") or [])
+    return payloads.good_lines(lines)
 
 
 def parse_export_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,6 +116,5 @@ def daily_ingest_run(spark: SparkSession, data_dir: str, run_date: str | None =
     rows = parsed.join(F.broadcast(fetched), "fetch_id").select(*READINGS_COLUMNS)
     stores.write_clean(stamp_partitions(rows), f"{base}/clean", [run_date])
     clean = stores.read_clean(spark, f"{base}/clean", [run_date])
-    enriched = enrich_readings(clean, data.lookup_for(clean, lookup_dir), data.zones)
-    stores.write_export(enriched, f"{base}/export")
-    return enriched
+    return stores.write_enriched(enrich_readings(clean, data.lookup_for(clean, lookup_dir), data.zones), work_dir(spark, "enriched"),
+                                 f"{base}/export", [run_date])

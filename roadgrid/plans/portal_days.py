@@ -14,7 +14,7 @@ from roadgrid.operators.enrich import enrich_readings
 from roadgrid.plans.context import TrafficData
 from roadgrid.session import materialize, work_dir
 from roadgrid.sources import payloads, stores
-from roadgrid.sources.sinks import clear_partitions, write_partitioned
+from roadgrid.sources.sinks import replace_partitions, write_partitioned
 from roadgrid.sources.tables import PARTITION_COLUMNS, READINGS_COLUMNS
 from roadgrid.streaming.lookup import LookupStore
 
@@ -58,8 +58,7 @@ def portal_daily_runs(spark: SparkSession, data_dir: str, first: str | None = No
     held_back = {r["run_date"] for r in gaps.select("run_date").distinct().collect()}
     if held_back:
         log.warning("run dates held back until pages are fetched again: %s", ", ".join(sorted(held_back)))
-    write_partitioned(gaps, f"{base}/held_back", ("run_date",))
-    clear_partitions(gaps, f"{base}/held_back", "run_date", sorted(dates), lambda d: f"run_date={d}")
+    replace_partitions(gaps, f"{base}/held_back", sorted(dates))
 
     ready = sorted(dates - held_back)
     rows = ops.complete_day_rows(pages, current, gaps).select(*READINGS_COLUMNS)
@@ -72,8 +71,7 @@ def portal_daily_runs(spark: SparkSession, data_dir: str, first: str | None = No
         lookup.refresh(data.readings.withColumn("fetched_at", F.timestamp_seconds(F.lit(0))), data.zones)
     lookup.refresh(clean.withColumn("fetched_at", run_time), data.zones)
     enriched = enrich_readings(clean, lookup.current(), data.zones, known=F.col("first_fetch") <= run_time)
-    stores.write_export(enriched, f"{base}/export")
-    return enriched
+    return stores.write_enriched(enriched, work_dir(spark, "enriched"), f"{base}/export", ready)
 
 
 def load_raw_files(spark: SparkSession, raw_root: str, clean_root: str, quarantine_root: str,
@@ -92,8 +90,7 @@ def load_raw_files(spark: SparkSession, raw_root: str, clean_root: str, quaranti
     origin = ("file", "run_date", "fetched_at")
     lines = payloads.classify_lines(payloads.body_lines(files, origin))
     malformed = lines.where(~F.col("well_formed")).select("run_date", "file", "line_no", "line")
-    write_partitioned(malformed, quarantine_root, ("run_date",))
-    clear_partitions(malformed, quarantine_root, "run_date", dates, lambda d: f"run_date={d}")
+    replace_partitions(malformed, quarantine_root, dates)
     rows = payloads.map_fields(lines, keep=origin).select(*READINGS_COLUMNS)
     stores.write_clean(stamp_partitions(rows), clean_root, dates)
     return stores.read_clean(spark, clean_root, dates) \

@@ -14,8 +14,9 @@ def build_zone_lookup(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Place every distinct sensor position in the first zone containing it.
 
     Stores the lookup and the published zone table under ``out_dir``
-    (replacing earlier copies) and returns the lookup as stored."""
-    data = TrafficData(spark, data_dir)
+    (replacing earlier copies) and returns the lookup as stored. Positions are kept
+    there by run date, so the next run reads new run dates only."""
+    data = TrafficData(spark, data_dir, positions_dir=f"{out_dir}/positions" if out_dir else None)
     out = out_dir or work_dir(spark, "zone-lookup")
     write_table(data.lookup, f"{out}/lookup")
     write_table(ops.publish_zones(data.zones), f"{out}/zones")

@@ -104,10 +104,22 @@ def map_fields(classified: DataFrame, fields=READING_FIELDS, keep: tuple[str, ..
             .select(*keep, "line_no", *[pick(n) for n in fields]))
 
 
-def missing_required(copies: DataFrame) -> DataFrame:
-    """Bodies whose header lacks a required column, with the columns missing."""
-    return (copies.select("fetch_id", "run_date", missing_names().alias("missing"))
-            .where(F.size("missing") > 0))
+def parsed_lines(copies: DataFrame) -> DataFrame:
+    """Every data line once: its values by name if it is well formed, else the line and its field count."""
+    lines = classify_lines(body_lines(copies))
+    good, names = F.col("well_formed"), F.col("header")
+    values = [F.when(good, F.try_element_at(F.col("fields"), F.nullif(F.array_position(names, n), F.lit(0)).cast("int"))).alias(n)
+              for n in READING_FIELDS]
+    return lines.select(*FETCH, "line_no", "well_formed", *values, F.when(~good, F.col("line")).alias("line"),
+                        F.size("fields").alias("n_fields"), F.size("header").alias("n_header_fields"))
+
+
+def good_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("well_formed").select(*PARSED_COLUMNS)
+
+
+def malformed_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("well_formed")).select(*FETCH, "line_no", "line", "n_fields", "n_header_fields")
 
 
 def parse_payloads(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -115,11 +127,8 @@ def parse_payloads(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``quarantine`` holds malformed lines: fetch_id, run_date, line_no, the line,
     and its field count against the header's."""
-    classified = classify_lines(body_lines(latest_good_copies(exports)))
-    quarantine = classified.where(~F.col("well_formed")).select(
-        "fetch_id", "run_date", "line_no", "line", F.size("fields").alias("n_fields"),
-        F.size("header").alias("n_header_fields"))
-    return map_fields(classified), quarantine
+    parsed = parsed_lines(latest_good_copies(exports))
+    return good_lines(parsed), malformed_lines(parsed)
 
 
 def export_fetch_audit(exports: DataFrame) -> DataFrame:

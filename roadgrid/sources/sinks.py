@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadgrid.sources.tables import PARTITION_COLUMNS
@@ -49,14 +49,16 @@ def export_csv_partitioned(df: DataFrame, root: str, columns=("run_date",)) -> N
      .partitionBy(*columns).options(**CSV_EXPORT).csv(root))
 
 
-def clear_partitions(df: DataFrame, root: str, column: str, wanted: list[str], folder: Callable[[str], str],
-                     fmt: str = "parquet") -> None:
-    """Leave an empty partition for each of the ``wanted`` values of ``column`` without rows in ``df``.
+def replace_partitions(df: DataFrame, root: str, wanted: list[str], value: str = "run_date", columns=("run_date",),
+                       folder: Callable[[str], str] = "run_date={}".format, fmt: str = "parquet") -> None:
+    """Write ``df`` partitioned by ``columns``; leave an empty partition for each ``wanted`` value of ``value`` without rows.
 
     A dynamic overwrite replaces only partitions that get rows, so those of an
-    earlier run would stay. ``folder`` names a value's partition under ``root``;
-    ``df`` has the columns stored inside a partition."""
-    present = {r[0] for r in df.where(F.col(column).isin(wanted)).select(column).distinct().collect()}
-    for value in sorted(set(wanted) - present):
-        (df.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
-         .save(f"{root}/{folder(value)}"))
+    earlier run would stay. Which values have rows is observed while they are
+    written, so ``df`` is computed once. ``folder`` names a value's partition
+    under ``root``."""
+    written = Observation()
+    write_partitioned(df.observe(written, F.collect_set(value).alias("values")), root, columns, fmt)
+    empty = df.drop(*columns).limit(0)
+    for missing in sorted(set(wanted) - set(written.get.get("values") or ())):
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).save(f"{root}/{folder(missing)}")

@@ -1,10 +1,14 @@
 import csv
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadgrid.operators.daily import stamp_partitions
 from roadgrid.plans.ingest import MissingColumnsError, land_raw, parse_checked
 from roadgrid.sources import payloads
+from roadgrid.sources.stores import read_clean, read_raw, write_clean, write_raw
 
 HEADER = "iu_ac;libelle;t_1h;q;k;etat_trafic;etat_barre;geo_point_2d"
 # Made-up response bodies for the tests.
@@ -77,11 +81,33 @@ def test_landing_keeps_bodies_and_reports_bad_dates(spark, scratch):
     assert no_good == ["2026-04-08"]
     # Landing the same date again replaces only that date.
     land_raw(_exports(spark, [(9, "2026-04-07", 200, BODY_PLAIN)]), f"{scratch}/raw")
-    again = {r["run_date"]: r["fetch_id"] for r in
-             spark.read.schema("fetch_id bigint, run_date string").parquet(f"{scratch}/raw").collect()}
+    again = {r["run_date"]: r["fetch_id"] for r in read_raw(spark, f"{scratch}/raw").collect()}
     assert again == {"2026-04-07": 9, "2026-04-09": 3}
 
 
+def test_bodies_come_back_from_text_files_byte_for_byte(spark, scratch):
+    bodies = ["\ufeffa;b\r\n1;2\r\n", "a;b\n1;2", "a;b\n1;2\n", "a;b\n1;2\n\n", "\n", "é;\x1e;\x1f", "a"]
+    rows = [(i, "2026-04-07", 200, b) for i, b in enumerate(bodies)]
+    write_raw(payloads.latest_good_copies(_exports(spark, rows)), f"{scratch}/raw")
+    assert {r["fetch_id"]: r["body"] for r in read_raw(spark, f"{scratch}/raw").collect()} == dict(enumerate(bodies))
+    files = [p for p in Path(f"{scratch}/raw/run_date=2026-04-07").iterdir() if p.suffix == ".txt"]
+    assert sorted(p.read_bytes() for p in files) == sorted((b + "\n").encode() for b in bodies)
+
+
+def test_parsing_reads_each_body_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        reads.add(1)
+        return body
+
+    exports = _exports(spark, [(1, "2026-04-07", 200, BODY_PLAIN), (2, "2026-04-08", 200, BODY_CUT)])
+    rows = parse_checked(exports.withColumn("body", counted.asNondeterministic()("body")), f"{scratch}/q")
+    write_clean(stamp_partitions(rows.withColumn("fetched_at", F.current_timestamp())), f"{scratch}/clean", ["2026-04-07", "2026-04-08"])
+    assert reads.value == 2 and read_clean(spark, f"{scratch}/clean").count() == rows.count() > 0
+
+
 def test_line_count(spark):
     df = spark.createDataFrame([("a\nb\n",), ("a\nb",), ("a",), ("a\r\nb\r\n",)], "body string")
     assert [r[0] for r in df.select(payloads.line_count("body")).collect()] == [2, 2, 1, 2]
