@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ MIN_WORDS = 20
 BASE_NGRAM, BASE_PERCENT = 8, 30
 
 SYMBOLS = b"#*$%&|<>"
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _SYMBOL = np.zeros(256, bool)
@@ -69,7 +71,7 @@ def _repeated_lines(text: str) -> tuple[int, int]:
         if line.strip(" \t\n\r\v\f"):
             if line in seen:
                 again += 1
-                chars += sum(map(len, line.split()))
+                chars += sum(map(len, _WORD.findall(line)))
             else:
                 seen.add(line)
     return again, chars

@@ -20,12 +20,13 @@ class WordTokenizer:
     """Encodes texts word by word, which pays as most words return.
 
     Right for tokenizers that drop white space and never join characters across
-    it, which is tried out first; for others, texts are encoded whole. Special
-    tokens' strings in a text are ordinary text."""
+    it, which is tried out first; for others, texts are encoded whole, and so are
+    texts with the string of a special token, which becomes that token."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added_token = re.compile("|".join(added) or r"(?!)")
         self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.words: dict[str, bytes] = {}
         # Tokenizers that mark the end of a word let many words be encoded as one text and told apart.
@@ -48,7 +49,10 @@ class WordTokenizer:
         if not self.by_word or _ODD_SPACE.search(text) or not (
                 text.isascii() or unicodedata.is_normalized("NFC", text) and "Σ" not in text):
             return self._whole(text)
-        words = text.lower().split()
+        lowered = text.lower()
+        if self.added_token.search(lowered):
+            return self._whole(text)
+        words = lowered.split()
         known = self.words
         try:
             return b"".join([known[w] for w in words])

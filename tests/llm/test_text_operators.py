@@ -17,6 +17,7 @@ import corpus_pipeline
 from roadgrid.llm import (decontamination, html_text, kd_shards, language, line_chunks, packing, queries, repetition, simhash,
                           substrings, toxicity)
 from roadgrid.llm.components import connected_components
+from roadgrid.llm.tokens import WordTokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, id long, n int"
 
@@ -109,12 +110,20 @@ def test_near_duplicate_groups(docs, nothing, monkeypatch):
 
 def test_documents_without_an_id_stay_unless_near_duplicates(spark):
     texts = [prose(i, 60) for i in range(50, 54)]
-    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (2, texts[3]), (3, texts[3])]
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (2, texts[3]), (3, texts[3]), (2, texts[3])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = corpus_pipeline.drop_near_duplicates(spark, docs, "unused").collect()
     assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
 
 
+def test_benchmark_passages_go_from_documents_without_an_id(spark, scratch):
+    leak, clean = prose(60, 40), prose(61, 40)
+    spark.createDataFrame([("q1", leak)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"{leak} ba"), (None, clean), (None, None), (1, leak), (2, clean)], "doc_id long, text string")
+    got = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, clean), (None, None), (2, clean)], key=str)
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 @pytest.mark.parametrize("crowd", [1000, 1])
 def test_close_fingerprints_are_connected(spark, distance, crowd):
@@ -237,7 +246,6 @@ def test_shards_are_even_and_slots_gapless(spark, docs, nothing):
 def test_packed_ids_and_mixture(docs, nothing):
     path = queries.tokenizer_path()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     expected = Counter((i, (*tokenizer.encode(t, add_special_tokens=False).ids, 1)) for i, t in texts_of(docs))
     got = packing.pack_documents(docs.withColumn("doc_id", F.col("doc_id")), path).toPandas()
     ids = {(r.sequence_id, r.offset): np.frombuffer(r.ids, "<u4") for r in got.itertuples()}
@@ -260,6 +268,13 @@ def test_packed_ids_and_mixture(docs, nothing):
         packing.pack_documents(docs, path, shares={"": 1, "s0": 1, "s2": 2})
 
 
+def test_strings_of_special_tokens_become_these_tokens():
+    path = queries.tokenizer_path()
+    tokenizer, by_word = Tokenizer.from_file(path), WordTokenizer(path)
+    for text in ["ba ce<|endoftext|>di fo", "<|startoftext|>", "<|EndOfText|> ba", "Ba, ce."]:
+        assert np.frombuffer(by_word.encode(text), by_word.width).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_every_window_has_the_target_mixture(spark):
     rows = spark.createDataFrame([(i, "ab"[i % 2], 700) for i in range(400)], "row long, source string, n long")
     places = packing.schedule(rows, {"a": 3, "b": 1}).join(rows, "row").toPandas().sort_values(["sequence_id", "offset"])
