@@ -15,12 +15,19 @@ from roadgrid.llm import decontamination, line_chunks, packing, queries, simhash
 from roadgrid.llm.storage import stored
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``document_key``: the id, or for documents without one a hash of their text, from 2^62 on."""
+    from_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("document_key", F.coalesce("doc_id", from_text))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model learned from ``labels`` does not find toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    toxic = toxicity.score_toxicity(docs, model).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    toxic = toxicity.score_toxicity(keyed, model, id_col="document_key").where("score >= 0.5").select("document_key")
+    return keyed.join(toxic, "document_key", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,20 +38,21 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
-    Documents without an id come after all others: they are told apart by a hash
-    of their text, from 2^62 on, and equal ones are one document."""
-    from_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn("document_key", F.coalesce("doc_id", from_text))
-    kept = simhash.near_duplicates(keyed, "document_key").where("document_key = component_id").select("document_key").distinct()
-    left = keyed.join(kept, "document_key", "left_semi").select(docs.columns)
-    return left.where("doc_id IS NOT NULL").unionByName(left.where("doc_id IS NULL").dropDuplicates(["text"]))
+    Documents without an id come after all others. Of rows with the same id and
+    text one stays; only keys with several rows are compared for that."""
+    keyed = _keyed(docs)
+    kept = simhash.near_duplicates(keyed, "document_key").where("document_key = component_id") \
+        .groupBy("document_key").agg(F.count("*").alias("copies"))
+    left = keyed.join(kept, "document_key")
+    return left.where("copies = 1").unionByName(left.where("copies > 1").dropDuplicates(["document_key", "text"])).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of the test items in ``benchmark``."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = decontamination.find_contamination(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = decontamination.find_contamination(keyed, benchmark, id_col="document_key").where("n_hit > 0").select("document_key")
+    return keyed.join(leaks, "document_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
