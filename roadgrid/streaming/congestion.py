@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from roadgrid.functions.measure import (BAND_EDGES, MEASURE, MEASURE_EXACT, mean_sums, mean_value, merge_sums,
-                                        risk_band, with_measure)
+from roadgrid.functions.measure import (MEASURE, N_EXACT, N_MEASURES, SUM_DOUBLE, SUM_EXACT, mean_sums, mean_value,
+                                        merge_sums, risk_band, with_measure)
 from roadgrid.functions.time import hour_instant
 from roadgrid.operators.report import zone_groups
 from roadgrid.operators.sizing import broadcast_if_small
@@ -78,76 +77,43 @@ def zone_report_from_log(spark: SparkSession, log_root: str, zones: DataFrame) -
 # -- alerts ------------------------------------------------------------------
 
 ALERT_SCHEMA = "t_1h string, c_qu string, alert_at timestamp, k_at_alert double"
-_ALERT_STATE = "sum_exact string, sum_double double, n long, n_exact long, alerted boolean"
-_RED_FROM = BAND_EDGES[3]
-
-
-def alert_folder(red_from: float = _RED_FROM):
-    """The state function of :func:`red_zone_alerts`.
-
-    Built in a factory so the function is shipped to executors by value and
-    needs nothing from this package there."""
-
-    def fold(key, frames, state):
-        """Per (t_1h, c_qu): fold the rows fetch by fetch in fetch order and emit
-        the first fetch after which the running mean leaves [0, red_from)."""
-        from decimal import Decimal
-
-        import pandas as pd
-
-        if state.exists:
-            sx, sd, n, nx, alerted = state.get
-            sx = Decimal(sx)
-        else:
-            sx, sd, n, nx, alerted = Decimal(0), 0.0, 0, 0, False
-        rows = pd.concat(list(frames), ignore_index=True)
-        out = []
-        if not alerted and len(rows):
-            for fetched_at, part in rows.groupby("fetched_at", sort=True):
-                n += int(part["n"].sum())
-                nx += int(part["nx"].sum())
-                sd += float(part["sd"].sum())
-                sx += sum((Decimal(v) for v in part["sx"].dropna()), Decimal(0))
-                if n == 0:
-                    continue
-                mean = float(sx / n) if nx == n else sd / n
-                if not (0 <= mean < red_from):
-                    out.append((key[0], key[1], fetched_at, mean))
-                    alerted = True
-                    break
-        state.update((str(sx), sd, n, nx, alerted))
-        yield pd.DataFrame(out, columns=["t_1h", "c_qu", "alert_at", "k_at_alert"])
-
-    return fold
-
-
-def red_zone_alerts(stream: DataFrame, lookup: DataFrame, zones: DataFrame) -> DataFrame:
-    """Streaming alerts: the first fetch after which a (t_1h, c_qu) mean is red.
-
-    Parsing, measure checks and the fan-out join run in the JVM; the Python
-    state function only folds one group's measures fetch by fetch, so the
-    result does not depend on how fetches are grouped into micro-batches."""
+_RED = 3
+
+
+def zone_hour_sums(rows: DataFrame, lookup: DataFrame, zones: DataFrame) -> DataFrame:
+    """What each fetch adds to the mean of each (t_1h, c_qu)."""
     dim = (lookup.where(F.col("c_qu").isNotNull()).select("iu_ac", "c_qu")
            .join(zones.select("c_qu"), "c_qu"))
-    dim, _ = broadcast_if_small(dim)
-    rows = with_measure(stream.select("iu_ac", "t_1h", "k", "fetched_at")).where(F.col(MEASURE).isNotNull())
-    joined = rows.join(dim, "iu_ac").select(
-        "t_1h", "c_qu", "fetched_at", F.col(MEASURE_EXACT).cast("string").alias("sx"),
-        F.col(MEASURE).alias("sd"), F.lit(1).cast("long").alias("n"),
-        F.col(MEASURE_EXACT).isNotNull().cast("long").alias("nx"))
-    return joined.groupBy("t_1h", "c_qu").applyInPandasWithState(
-        alert_folder(), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+    measured = with_measure(rows.select("iu_ac", "t_1h", "k", "fetched_at")).where(F.col(MEASURE).isNotNull())
+    return measured.join(broadcast_if_small(dim)[0], "iu_ac").groupBy("t_1h", "c_qu", "fetched_at").agg(*mean_sums())
+
+
+def first_red(sums: DataFrame) -> DataFrame:
+    """Per (t_1h, c_qu), the first fetch after which the mean of all rows so far is red, and its ``batch_id``.
+
+    Fetches count in the order of their micro-batches, and by time within one."""
+    so_far = Window.partitionBy("t_1h", "c_qu").orderBy("batch_id", "fetched_at").rowsBetween(Window.unboundedPreceding, 0)
+    means = sums.withColumns({c: F.sum(c).over(so_far) for c in (SUM_EXACT, SUM_DOUBLE, N_MEASURES, N_EXACT)}).withColumn("mean", mean_value())
+    return (means.where(risk_band("mean") == _RED).groupBy("t_1h", "c_qu")
+            .agg(F.min_by(F.struct("fetched_at", "mean", "batch_id"), F.struct("batch_id", "fetched_at")).alias("_a"))
+            .select("t_1h", "c_qu", F.col("_a.fetched_at").alias("alert_at"), F.col("_a.mean").alias("k_at_alert"), "_a.batch_id"))
 
 
 def run_red_zone_alerts(stream: DataFrame, lookup: DataFrame, zones: DataFrame, out_dir: str,
-                        checkpoint_dir: str, state_partitions: int | None = None) -> DataFrame:
-    """Run the alert stream to the end of the available fetches; each alert is
-    written once (per batch id, so a replayed batch overwrites itself)."""
-    root = f"{out_dir.rstrip('/')}/alerts"
+                        checkpoint_dir: str) -> DataFrame:
+    """Run the alert stream to the end of the available fetches.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    Each micro-batch stores its sums by zone hour and fetch, far fewer rows than
+    it has readings, and the alerts that they raise. Both are written by batch
+    id, so a replayed batch overwrites itself and each alert is written once."""
+    base = out_dir.rstrip("/")
 
-    run_to_end(red_zone_alerts(stream, lookup, zones).writeStream.outputMode("append")
-               .foreachBatch(write_batch), checkpoint_dir, stream.sparkSession, state_partitions)
-    return stream.sparkSession.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(root).drop("batch_id")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        zone_hour_sums(batch, lookup, zones).write.mode("overwrite").parquet(batch_path(f"{base}/sums", batch_id))
+        sums = spark.read.parquet(f"{base}/sums").where(F.col("batch_id") <= batch_id)
+        raised = first_red(sums).where(F.col("batch_id") == batch_id).drop("batch_id")
+        raised.write.mode("overwrite").parquet(batch_path(f"{base}/alerts", batch_id))
+
+    run_to_end(stream.writeStream.foreachBatch(write_batch), checkpoint_dir)
+    return stream.sparkSession.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(f"{base}/alerts").drop("batch_id")
