@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -82,3 +83,26 @@ def test_bounds_are_never_exceeded_and_skip_most_texts():
     scores = [queries.scores(t, m, np.array([0]))[0] for t, m in zip(texts, norms)]
     assert all(b >= s for b, s in zip(bounds, scores))
     assert sum(bounds >= sorted(scores)[-5]) < 20
+
+
+def test_indexing_holds_the_terms_of_one_document_at_a_time():
+    words = [f"word{i}" for i in range(3000)]
+    texts = [" ".join(words[d:d + 500]) for d in range(2000)]
+    tracemalloc.start()
+    try:
+        rows = pd.concat(ranked_search.read_texts(iter([pd.DataFrame({"row": range(2000), "id": range(2000), "text": texts})])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows["n_terms"].sum() == rows["df"].sum() == 2000 * 500
+    # The sketches take 16 MB; the counts of all documents would take more than 60 MB.
+    assert peak < 40e6
+
+
+def test_tasks_get_few_texts_at_once(spark, docs, items, monkeypatch):
+    key, seen, store = "spark.sql.execution.arrow.maxRecordsPerBatch", [], ranked_search.stored
+    before = spark.conf.get(key)
+    monkeypatch.setattr(ranked_search, "stored", lambda df, name: (seen.append(int(spark.conf.get(key))), store(df, name))[1])
+    ranked_search.search(ranked_search.index_documents(docs), items, 3)
+    assert len(seen) == 2 and max(seen) <= 1000
+    assert spark.conf.get(key) == before
