@@ -36,7 +36,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str,
         words = word_tokenizer(tokenizer_path)
         end = np.array([END_OF_TEXT], words.width).tobytes()
         for batch in batches:
-            ids = [words.encode(t) + end for t in batch["text"]]
+            ids = [i + end for i in words.encode_all(batch["text"])]
             n = [len(i) // len(end) for i in ids]
             yield batch.drop(columns="text").assign(n=n, ids=ids)
 

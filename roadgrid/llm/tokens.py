@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 CACHED_WORDS = 700_000
 _PUNCTUATION = ".,;:!?*#$%&|"
 #: Characters that Python takes for white space and tokenizers do not.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+_ODD_SPACE = "\x1c\x1d\x1e\x1f"
+#: Characters of text whose new words are encoded together.
+LEARNED_TEXT = 2_000_000
 
 
 class WordTokenizer:
@@ -25,8 +27,7 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        added = [re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added_token = re.compile("|".join(added) or r"(?!)")
+        self.added_tokens = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.words: dict[str, bytes] = {}
         # Tokenizers that mark the end of a word let many words be encoded as one text and told apart.
@@ -44,42 +45,57 @@ class WordTokenizer:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as unsigned integers of ``width``; none for a missing text."""
-        if not text:
-            return b""
-        if not self.by_word or _ODD_SPACE.search(text) or not (
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text. The new words of many texts are encoded together, which takes far less time than text by text."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(self._words(text) if text else [])
+            size += len(text or "")
+            if size >= LEARNED_TEXT:
+                yield from self._joined(waiting)
+                waiting, size = [], 0
+        yield from self._joined(waiting)
+
+    def _words(self, text: str) -> list[str] | bytes:
+        """The words of a text, or its ids if it has to be encoded whole."""
+        if not self.by_word or any(c in text for c in _ODD_SPACE) or not (
                 text.isascii() or unicodedata.is_normalized("NFC", text) and "Σ" not in text):
             return self._whole(text)
         lowered = text.lower()
-        if self.added_token.search(lowered):
-            return self._whole(text)
-        words = lowered.split()
-        known = self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self._learn({w for w in words if w not in known})
-            return b"".join([known[w] for w in words]) if len(known) < CACHED_WORDS else self._start_afresh(words)
-
-    def _start_afresh(self, words: list[str]) -> bytes:
-        out = b"".join([self.words[w] for w in words])
-        self.words = {}
-        return out
+        return self._whole(text) if any(t in lowered for t in self.added_tokens) else lowered.split()
+
+    def _joined(self, texts: list[list[str] | bytes]) -> Iterator[bytes]:
+        if len(self.words) >= CACHED_WORDS:
+            self.words = {}
+        known, new = self.words, set()
+        for words in texts:
+            if isinstance(words, list):
+                new.update(words)
+        self._learn(new.difference(known))
+        for words in texts:
+            yield b"".join([known[w] for w in words]) if isinstance(words, list) else words
 
     def _learn(self, new: set[str]) -> None:
         """Encode new words; closing punctuation after a letter or digit is a piece of its own."""
-        cores = {}
+        known, parts, ended = self.words, set(), []
         for word in new:
-            core = word.rstrip(_PUNCTUATION)
-            cores[word] = core if core and core[-1].isalnum() else word
-        parts = {c for c in cores.values()} | {w[len(c):] for w, c in cores.items()}
-        unknown = [p for p in parts if p and p not in self.words]
-        self._learn_together([p for p in unknown if p.isalpha()])
-        rest = [p for p in unknown if p not in self.words]
+            core = word if word[-1] not in _PUNCTUATION else word.rstrip(_PUNCTUATION)
+            if core is word or not core or not core[-1].isalnum():
+                parts.add(word)
+            else:
+                end = word[len(core):]
+                parts.add(core)
+                parts.add(end)
+                ended.append((word, core, end))
+        parts.difference_update(known)
+        self._learn_together([p for p in parts if p.isalpha()])
+        rest = [p for p in parts if p not in known]
         for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.words[part] = self._pack(found.ids)
-        for word, core in cores.items():
-            if core != word:
-                self.words[word] = self.words[core] + self.words[word[len(core):]]
+            known[part] = self._pack(found.ids)
+        for word, core, end in ended:
+            known[word] = known[core] + known[end]
 
     def _learn_together(self, words: list[str]) -> None:
         """Encode words of letters as one text, if each gives exactly one end of a word."""

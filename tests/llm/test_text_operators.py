@@ -275,6 +275,21 @@ def test_strings_of_special_tokens_become_these_tokens():
         assert np.frombuffer(by_word.encode(text), by_word.width).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
+    """Invented texts, with the cache of words starting afresh several times."""
+    monkeypatch.setattr("roadgrid.llm.tokens.LEARNED_TEXT", 2000)
+    monkeypatch.setattr("roadgrid.llm.tokens.CACHED_WORDS", 150)
+    path = queries.tokenizer_path()
+    tokenizer, by_word = Tokenizer.from_file(path), WordTokenizer(path)
+    texts = [prose(i, 50) + ["", ".", "?!", " 12,5% d'é", " <|endoftext|>", " a\x1cb"][i % 6] for i in range(60)] + ["...", "", None, "É, \n"]
+    calls = []
+    learn = by_word._learn
+    by_word._learn = lambda new: calls.append(len(new)) or learn(new)
+    assert [np.frombuffer(i, by_word.width).tolist() for i in by_word.encode_all(texts)] == [
+        tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert 2 < len(calls) < len(texts) / 2
+
+
 def test_every_window_has_the_target_mixture(spark):
     rows = spark.createDataFrame([(i, "ab"[i % 2], 700) for i in range(400)], "row long, source string, n long")
     places = packing.schedule(rows, {"a": 3, "b": 1}).join(rows, "row").toPandas().sort_values(["sequence_id", "offset"])
