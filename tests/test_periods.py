@@ -60,3 +60,11 @@ def test_a_filter_on_the_hour_shortens_the_period(spark, scratch):
 def test_a_request_that_keeps_failing_fails_the_job(spark, scratch):
     with pytest.raises(Exception, match="made-up failure"):
         readings_of_period(spark, URL, FIRST, FIRST, get=portal(scratch, broken=True)).collect()
+
+
+@pytest.mark.parametrize("hour", [None, "2022-03-01T01:00:00+00:00"])
+def test_rows_outside_the_requested_hours_fail_the_job(spark, hour):
+    """The answers are made up: one row without an hour, one of another hour."""
+    answer = json.dumps([{"iu_ac": "1", "t_1h": FIRST.isoformat()}, {"iu_ac": "2", "t_1h": hour}]).encode()
+    with pytest.raises(Exception, match="rows of other hours"):
+        readings_of_period(spark, URL, FIRST, FIRST, get=lambda url: answer).collect()
