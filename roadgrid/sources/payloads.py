@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 READING_FIELDS = ("iu_ac", "libelle", "t_1h", "q", "k", "etat_trafic", "etat_barre", "geo_point_2d")
 REQUIRED_FIELDS = ("iu_ac", "t_1h", "k", "geo_point_2d")
 FETCH = ("fetch_id", "run_date")
-PARSED_COLUMNS = ("fetch_id", "run_date", "line_no", *READING_FIELDS)
+PARSED_COLUMNS = (*FETCH, "line_no", *READING_FIELDS)
+MALFORMED_COLUMNS = (*FETCH, "line_no", "line", "n_fields", "n_header_fields")
 
 # Stand for a separator and for an escape while a line is split.
 _SEPARATOR, _ESCAPE = "\x1f", "\x1e"
@@ -44,7 +45,8 @@ def line_count(body: str | Column = "body") -> Column:
 
 def split_fields(line: str | Column) -> Column:
     """Fields of one CSV line: split at unquoted ';', quotes removed and ``""``
-    unescaped; an empty unquoted field is NULL."""
+    unescaped; an empty unquoted field is NULL. Most lines have no quotes and are just split."""
+    line = F.col(line) if isinstance(line, str) else line
     # Between quotes lie every other part; only semicolons in the rest separate fields.
     safe = F.replace(F.replace(line, F.lit(_ESCAPE), F.lit(_ESCAPE + "0")), F.lit(_SEPARATOR), F.lit(_ESCAPE + "1"))
     parts = F.transform(F.split(safe, '"'), lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(";"), F.lit(_SEPARATOR))).otherwise(part))
@@ -56,7 +58,8 @@ def split_fields(line: str | Column) -> Column:
         inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
         return F.when(f == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(f)
 
-    return F.transform(raw, unquote)
+    plain = F.transform(F.split(line, ";"), lambda f: F.nullif(f, F.lit("")))
+    return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(plain)
 
 
 def header_names() -> Column:
@@ -70,6 +73,11 @@ def missing_names() -> Column:
     return F.array_except(F.array(*[F.lit(c) for c in REQUIRED_FIELDS]), header_names())
 
 
+def without_cr(line: Column) -> Column:
+    """``line`` without a trailing CR; the pattern is slow, so only lines with a CR are matched."""
+    return F.when(line.contains("\r"), F.regexp_replace(line, "\r$", "")).otherwise(line)
+
+
 def body_lines(copies: DataFrame, keep: tuple[str, ...] = FETCH) -> DataFrame:
     """One row per line of each body: the columns ``keep``, line_no (1 = header),
     the line without BOM or trailing CR, and the body's header names.
@@ -81,8 +89,8 @@ def body_lines(copies: DataFrame, keep: tuple[str, ...] = FETCH) -> DataFrame:
 
     body = F.regexp_replace("body", "^" + _BOM, "")
     lines = copies.select(*keep, F.explode(F.get(F.transform(F.array(F.split(body, "\n")), with_header), 0)).alias("_l"))
-    return lines.select(*keep, "_l.line_no", F.regexp_replace("_l.line", "\r$", "").alias("line"),
-                        F.split(F.regexp_replace("_l.header", "\r$", ""), ";").alias("header"))
+    return lines.select(*keep, "_l.line_no", without_cr(F.col("_l.line")).alias("line"),
+                        F.split(without_cr(F.col("_l.header")), ";").alias("header"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -104,13 +112,13 @@ def map_fields(classified: DataFrame, fields=READING_FIELDS, keep: tuple[str, ..
             .select(*keep, "line_no", *[pick(n) for n in fields]))
 
 
-def parsed_lines(copies: DataFrame) -> DataFrame:
+def parsed_lines(copies: DataFrame, keep: tuple[str, ...] = FETCH) -> DataFrame:
     """Every data line once: its values by name if it is well formed, else the line and its field count."""
-    lines = classify_lines(body_lines(copies))
+    lines = classify_lines(body_lines(copies, keep))
     good, names = F.col("well_formed"), F.col("header")
     values = [F.when(good, F.try_element_at(F.col("fields"), F.nullif(F.array_position(names, n), F.lit(0)).cast("int"))).alias(n)
               for n in READING_FIELDS]
-    return lines.select(*FETCH, "line_no", "well_formed", *values, F.when(~good, F.col("line")).alias("line"),
+    return lines.select(*keep, "line_no", "well_formed", *values, F.when(~good, F.col("line")).alias("line"),
                         F.size("fields").alias("n_fields"), F.size("header").alias("n_header_fields"))
 
 
@@ -119,7 +127,7 @@ def good_lines(parsed: DataFrame) -> DataFrame:
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~F.col("well_formed")).select(*FETCH, "line_no", "line", "n_fields", "n_header_fields")
+    return parsed.where(~F.col("well_formed")).select(*MALFORMED_COLUMNS)
 
 
 def parse_payloads(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
