@@ -16,11 +16,13 @@ REPORT_KEYS = ["t_1h", "c_qu", "c_ar", "geom"]
 
 
 def accepted(stream: DataFrame, lateness_hours: int) -> DataFrame:
-    """Rows fetched at most ``lateness_hours`` after their hour, with the hour's instant."""
-    instant = hour_instant("t_1h")
-    return (stream.withColumn("instant", instant)
-            .where(F.col("instant").isNotNull()
-                   & (F.col("fetched_at") <= F.col("instant") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS"))))
+    """Rows fetched at most ``lateness_hours`` after their hour, with the hour's instant.
+
+    The instant is exploded from an array of one, so that each hour's text is
+    read once. Spark would put a plain column's expression into every condition
+    on it, and reading the text costs more than all else here."""
+    return (stream.select("*", F.explode(F.array(hour_instant("t_1h"))).alias("instant"))
+            .where(F.col("fetched_at") <= F.col("instant") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS")))
 
 
 def zone_hourly_updates(stream: DataFrame, lookup: DataFrame, zones: DataFrame,
